@@ -144,3 +144,25 @@ LEFT JOIN (SELECT DISTINCT file_id, pos FROM by_id) b USING (file_id, pos)
 LEFT JOIN (SELECT DISTINCT file_id, pos FROM by_name) n USING (file_id, pos)
 WHERE n.file_id IS NULL
 """
+
+_WS_CLASS = "'[' || " + _WS + " || ']+'"
+
+# Brute force over all catalog pairs (small test tables only).
+NEAR_DUPLICATE_NAMES_SQL = f"""
+WITH c AS ({CATALOG_SQL}),
+w AS (SELECT id, list_distinct(list_filter(regexp_split_to_array(name, {_WS_CLASS}), lambda x: x <> '')) AS ws
+      FROM c)
+SELECT a.id AS id_a, b.id AS id_b,
+  len(list_intersect(a.ws, b.ws)) / len(list_distinct(list_concat(a.ws, b.ws))) AS similarity
+FROM w a JOIN w b ON a.id < b.id
+WHERE len(a.ws) > 0 AND len(b.ws) > 0
+  AND len(list_intersect(a.ws, b.ws)) * 5 >= len(list_distinct(list_concat(a.ws, b.ws))) * 4
+"""
+
+# Connected components by transitive closure (small test tables only).
+ENTITY_GROUPS_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT id, name FROM ({CLEANED_EXERCISES_SQL}) c WHERE name IS NOT NULL),
+p AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM e a JOIN e b USING (name)),
+r(src, dst) AS (SELECT src, dst FROM p UNION SELECT r.src, p.dst FROM r JOIN p ON r.dst = p.src)
+SELECT src AS id, min(dst) AS group_id, CAST(count(DISTINCT dst) AS BIGINT) AS group_ids FROM r GROUP BY src
+"""
