@@ -33,8 +33,12 @@ def is_missing(c: Column) -> Column:
 
 
 def parse_decimal(c: Column) -> Column:
-    """Read text as a double: missing tokens and non-numbers become null."""
-    t = strip_ws(null_if_missing(c))
+    """Read text as a double: missing tokens and non-numbers become null.
+
+    No missing-value token matches the decimal pattern, so the pattern test
+    alone turns them to null.
+    """
+    t = strip_ws(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 

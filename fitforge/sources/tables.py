@@ -8,11 +8,27 @@ TABLE_NAMES = (
     "datasets", "landed_files", "exercise_snapshots", "exercise_feed",
     "member_rows", "events",
 )
+# Tables whose rows carry the per-row work; the others are small lookups.
+FACT_TABLES = ("exercise_feed", "member_rows", "events")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as one small file (one row group) scans in a single task,
+    and every row-local step after it would run on one core.  Such a scan is
+    redistributed round-robin over the default parallelism; a scan with
+    enough splits (the normal case for large tables) is left untouched.
+    Deciding this only plans the scan; no job runs.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<tables_dir>/<name>.parquet``; fact tables are spread when under-split."""
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in FACT_TABLES else df
 
 
 class Tables:
