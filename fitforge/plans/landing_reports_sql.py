@@ -49,3 +49,9 @@ SELECT u.file_id, kind, f.file_path, CAST(rows AS BIGINT) AS rows, CAST(distinct
   (distinct_rows - valid_rows) / distinct_rows AS invalid_share
 FROM u LEFT JOIN f USING (file_id)
 """
+
+DAILY_ARRIVALS_SQL = _MATCHED + """
+SELECT CAST(modified_at AS DATE) AS day, dataset_id, CAST(count(*) AS BIGINT) AS files,
+  CAST(sum(size_bytes) AS BIGINT) AS bytes
+FROM m GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitforge.functions.numbers import is_missing, null_if_missing, parse_decimal
+from fitforge.functions.numbers import bucketize, is_missing, null_if_missing, parse_decimal
 from fitforge.operators.schema import select_as
 from fitforge.plans import member_rules as R
 from fitforge.plans.member_profiles import (
@@ -164,3 +164,19 @@ def member_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_value(c: str) -> Column:
     """The value member typing gives a raw text column."""
     return parse_decimal(F.col(c)) if c in MEASURES else null_if_missing(F.col(c))
+
+
+# Share of maximum heart rate reached on average in a session, and its bands.
+INTENSITY_BANDS = ((0.6, 0.7, 0.8), ("light", "moderate", "vigorous", "peak"))
+
+
+def member_intensity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles per workout type and intensity band (avg_bpm / max_bpm), with the band's share."""
+    p = member_profiles_history(spark, tables_dir).where(F.col("max_bpm") > 0)
+    ratio = F.col("avg_bpm") / F.col("max_bpm")
+    g = p.groupBy("workout_type", bucketize(ratio, *INTENSITY_BANDS).alias("intensity_band")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.avg("calorie_burn_rate").alias("avg_calorie_burn_rate"))
+    # One row per (workout type, band): the share window runs over that small table.
+    share = F.col("sessions") / F.sum("sessions").over(Window.partitionBy("workout_type"))
+    return g.withColumn("share", share).select("workout_type", "intensity_band", "sessions", "share",
+                                               "avg_calorie_burn_rate")

@@ -86,3 +86,15 @@ FIELD_PROFILE_SQL = (
     + " UNION ALL ".join(_profile(c) for c in _COLUMNS)
 )
 
+
+INTENSITY_BANDS_SQL = f"""
+WITH p AS (SELECT *, avg_bpm / max_bpm AS r FROM ({PROFILES_SQL}) x WHERE max_bpm > 0),
+g AS (SELECT workout_type,
+        CASE WHEN r < 0.6e0 THEN 'light' WHEN r < 0.7e0 THEN 'moderate' WHEN r < 0.8e0 THEN 'vigorous'
+             ELSE 'peak' END AS intensity_band,
+        count(*) AS sessions, avg(calorie_burn_rate) AS avg_calorie_burn_rate
+      FROM p GROUP BY ALL)
+SELECT workout_type, intensity_band, CAST(sessions AS BIGINT) AS sessions,
+  sessions / sum(sessions) OVER (PARTITION BY workout_type) AS share, avg_calorie_burn_rate
+FROM g
+"""

@@ -86,3 +86,10 @@ def test_distinct_estimate_within_five_percent(spark, dataset):
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.05 * v + 1e-9, (k, got[k], v)
+
+
+@pytest.mark.parametrize("fn,sql", [(MR.member_intensity_bands, MRQ.INTENSITY_BANDS_SQL),
+                                    (LR.landing_daily_arrivals, LRQ.DAILY_ARRIVALS_SQL)])
+def test_added_reports(spark, dataset, fn, sql):
+    folder, con = dataset
+    assert_same(fn(spark, folder), con, sql)
