@@ -125,11 +125,21 @@ def member_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stats(stages: ProfileStages, n_fields: int = len(R.TEXT_FIELDS)) -> DataFrame:
+    """total, valid, invalid, duplicates_removed, fields_cleaned in one row.
+
+    The profile table holds one row per distinct person among valid records,
+    so its size is a distinct count over those keys: one aggregation over
+    key columns, without building the profiles.
+    """
     recs = stages.records
-    counts = (recs.select(*IDENT, R.passes_all(recs).alias("_ok")).dropDuplicates(IDENT)
-              .agg(F.count(F.lit(1)).alias("total"), F.count_if("_ok").alias("valid")))
-    kept = stages.profiles.agg(F.count(F.lit(1)).alias("_kept"))
-    one = merge_single_rows(counts, kept)
+    ok = R.passes_all(recs)
+    ident = F.struct(*[F.col(c) for c in IDENT])
+    person = F.struct(*[F.col(c) for c in R.PERSON])
+    keyed = R.recode_texts(recs).select(ident.alias("_id"), ok.alias("_ok"), person.alias("_person"))
+    one = keyed.agg(
+        F.count_distinct("_id").alias("total"),
+        F.count_distinct(F.when(F.col("_ok"), F.col("_id"))).alias("valid"),
+        F.count_distinct(F.when(F.col("_ok"), F.col("_person"))).alias("_kept"))
     return one.select(
         F.col("total").cast("bigint").alias("total"), F.col("valid").cast("bigint").alias("valid"),
         (F.col("total") - F.col("valid")).cast("bigint").alias("invalid"),

@@ -1,55 +1,48 @@
-"""A Parquet table kept as numbered versions, with a log of applied inputs.
-
-Each commit writes a complete new version folder and, beside it, the ids of
-the input files it applied.  Readers take the newest committed version, so a
-job that dies half-way leaves the previous version in place, and a re-run
-skips files already applied.  Folders are listed through the Hadoop file
-system of the path, so the same code works on local disks and cluster
-storage.
+"""A Parquet table kept as numbered versions, with a commit log of applied inputs.
+
+Each commit writes a complete new version folder, then appends its version
+number and the ids of the input files it applied to the ``_commits`` log.
+Readers take the newest version named in the log, so a job that dies
+before appending leaves the previous version current (its half-written
+folder is overwritten by the next commit), and a re-run skips files the
+log already names.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+def try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
 
 
 class VersionedTable:
-    """Versioned Parquet table at ``path`` with an applied-file log."""
+    """Versioned Parquet table at ``path`` with an applied-file commit log."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, f"{self.path}/data"):
-            if name.startswith(VERSION_PREFIX) and exists(self.spark, f"{self.path}/data/{name}/_SUCCESS"):
-                out.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(out)
+    def _log(self) -> DataFrame | None:
+        return try_read(self.spark, f"{self.path}/_commits")
 
     def version(self) -> int:
-        v = self._versions()
-        return v[-1] if v else 0
+        log = self._log()
+        if log is None:
+            return 0
+        v = log.agg(F.max("version")).first()[0]
+        return int(v) if v is not None else 0
 
     def current(self) -> DataFrame | None:
         v = self.version()
@@ -57,16 +50,16 @@ class VersionedTable:
 
     def applied_files(self) -> DataFrame | None:
         """file_id of every input file applied by a committed version."""
-        paths = [f"{self.path}/applied/{VERSION_PREFIX}{v}" for v in self._versions()
-                 if exists(self.spark, f"{self.path}/applied/{VERSION_PREFIX}{v}/_SUCCESS")]
-        return self.spark.read.parquet(*paths) if paths else None
+        log = self._log()
+        return None if log is None else log.where(F.col("file_id").isNotNull()).select("file_id").distinct()
 
     def commit(self, df: DataFrame, applied: DataFrame) -> int:
-        """Write ``df`` as the next version and record ``applied`` (file_id) with it."""
+        """Write ``df`` as the next version, then log it with ``applied`` (file_id)."""
         v = self.version() + 1
-        applied.select("file_id").distinct().write.mode("overwrite").parquet(
-            f"{self.path}/applied/{VERSION_PREFIX}{v}")
         df.write.mode("overwrite").parquet(f"{self.path}/data/{VERSION_PREFIX}{v}")
+        marker = self.spark.createDataFrame([(None,)], "file_id bigint")
+        entries = applied.select(F.col("file_id").cast("bigint")).distinct().unionByName(marker)
+        entries.withColumn("version", F.lit(v).cast("bigint")).write.mode("append").parquet(f"{self.path}/_commits")
         return v
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitforge.sinks.tables import exists
+from fitforge.sinks.tables import try_read
 
 EPOCH = "_epoch"
 
@@ -18,9 +18,8 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 def read_before(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
     """Rows written by micro-batches before ``epoch`` (None when nothing is stored)."""
-    if not exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col(EPOCH) < F.lit(epoch))
+    df = try_read(spark, path)
+    return None if df is None else df.where(F.col(EPOCH) < F.lit(epoch))
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame:

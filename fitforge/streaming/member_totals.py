@@ -39,7 +39,7 @@ def daily_totals_stream(spark: SparkSession, rows_dir: str, rows_schema, listing
         else:
             cond = [cur[k].eqNullSafe(batch[k]) for k in KEYS]
             merged = cur.join(batch.select(*KEYS), cond, "left_anti").unionByName(batch)
-        table.commit(merged, spark.createDataFrame([(epoch,)], "file_id bigint"))
+        table.commit(merged, spark.createDataFrame([], "file_id bigint"))
 
     return (totals.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
