@@ -68,8 +68,8 @@ def test_json_and_csv_round_trip(spark):
     assert ctx.folder in paths["json"]
     back = spark.read.schema(df.schema).json(paths["json"])
     assert sorted(back.collect()) == sorted(df.collect())
-    text = open([os.path.join(paths["json"], f) for f in os.listdir(paths["json"])
-                 if f.endswith(".json")][0], encoding="utf-8").read()
+    text = "".join(open(os.path.join(paths["json"], f), encoding="utf-8").read()
+                   for f in os.listdir(paths["json"]) if f.endswith(".json"))
     assert '"other":null' in text or '"name":null' in text
     csv = read_csv_back(spark, paths["csv"], None).orderBy(F.col("k").cast("int")).collect()
     assert csv[0]["note"] == 'say "hi", then\nrest; ok' and csv[0]["tags"] == "x|y|z"
