@@ -1,0 +1,52 @@
+"""Broadcast a join side only behind a check of its size.
+
+A broadcast copies the whole side to every executor, so it is safe only when
+the side is known to be small.  These helpers check a bound first and, when
+the bound does not hold, hand the join back to Spark's planner (sort-merge
+join, or a runtime broadcast chosen by adaptive execution from measured
+sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast on a checked count.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count reads at most ``max_rows + 1`` rows, so checking a large side
+    stops early.  Meant for plain table scans and small derived tables.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def _bytes_conf(spark: SparkSession, key: str, default: int) -> int:
+    raw = spark.conf.get(key, None)
+    if not raw:
+        return default
+    raw = raw.strip().lower()
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    num = raw.rstrip("b")
+    if num and num[-1] in units:
+        return int(float(num[:-1]) * units[num[-1]])
+    return int(float(num))
+
+
+def file_split_bound(spark: SparkSession, path: str) -> int:
+    """An upper bound on the number of file splits Spark makes when reading ``path``.
+
+    Spark never cuts a split smaller than ``spark.sql.files.openCostInBytes``,
+    so a file of ``n`` bytes gives at most ``ceil(n / openCost)`` splits (and
+    at least one).  Only the file listing is read, never the file contents.
+    """
+    open_cost = max(1, _bytes_conf(spark, "spark.sql.files.openCostInBytes", 4 << 20))
+    lengths = spark.read.format("binaryFile").load(path).select("length")
+    row = lengths.agg(F.sum(F.greatest(F.ceil(F.col("length") / F.lit(open_cost)), F.lit(1)))
+                      .alias("n")).first()
+    return int(row["n"] or 0)
