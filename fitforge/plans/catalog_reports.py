@@ -14,6 +14,7 @@ from fitforge.context import RunContext
 from fitforge.functions.text import clean_text
 from fitforge.functions.timestamps import parse_scrape_time, scrape_time_format
 from fitforge.operators.combine import merge_single_rows
+from fitforge.operators.ordering import with_sequence_index
 from fitforge.operators.schema import select_as
 from fitforge.plans import exercise_rules as R
 from fitforge.plans.exercise_catalog import (
@@ -172,3 +173,45 @@ def late_snapshot_detection(spark: SparkSession, tables_dir: str, max_lag_hours:
     lag = (F.unix_micros("modified_at") - F.unix_micros("scraped_at")) / F.lit(3.6e9)
     return out.withColumn("lag_hours", lag).where(F.col("lag_hours") > F.lit(float(max_lag_hours))) \
         .select("file_id", "scraped_at", "modified_at", "lag_hours")
+
+
+# Domains of a snapshot, as its metadata document names them, and the record
+# field each is drawn from.
+SNAPSHOT_DOMAINS = (("body_parts", "primaryMuscles"), ("equipment", "equipment"), ("targets", "category"))
+
+
+def _domain_values(feed: DataFrame) -> DataFrame:
+    """Distinct (file_id, domain, value) of raw records; empty and null values left out."""
+    parts = []
+    for domain, field in SNAPSHOT_DOMAINS:
+        col = F.explode_outer(field) if field == "primaryMuscles" else F.col(field)
+        parts.append(feed.select("file_id", F.lit(domain).alias("domain"), col.alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("value").isNotNull() & (F.col("value") != F.lit(""))).distinct()
+
+
+def exercise_catalog_domains_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domain values that appear in or disappear from each exercise snapshot file.
+
+    Snapshot files are taken in landing order (modification time, path, id);
+    each file's body parts, equipment and targets are compared with those of
+    the file before it.  Every value of the first file counts as appeared.
+    """
+    t = Tables(spark, tables_dir)
+    listed = distinct_files(t.landed_files).select("file_id", "file_path", "modified_at")
+    files = t.exercise_snapshots.select("file_id").distinct().join(listed, "file_id")
+    seq = with_sequence_index(files, [F.col("modified_at"), F.col("file_path"), F.col("file_id")]) \
+        .select("file_id", "seq")
+    prev = seq.select("file_id", (F.col("seq") + 1).alias("seq")).withColumnRenamed("file_id", "prev_file_id")
+    pairs = seq.join(prev, "seq", "left").select("file_id", "prev_file_id")
+    values = _domain_values(t.exercise_feed.join(files.select("file_id"), "file_id"))
+    keys = ["domain", "value"]
+    cur = values.join(pairs, "file_id")
+    appeared = cur.join(values.withColumnRenamed("file_id", "prev_file_id"), ["prev_file_id", *keys], "left_anti") \
+        .withColumn("change", F.lit("appeared"))
+    earlier = values.withColumnRenamed("file_id", "prev_file_id").join(pairs, "prev_file_id")
+    gone = earlier.join(values, ["file_id", *keys], "left_anti").withColumn("change", F.lit("disappeared"))
+    cols = ["file_id", "prev_file_id", "domain", "value", "change"]
+    return appeared.select(*cols).unionByName(gone.select(*cols))

@@ -114,3 +114,24 @@ SELECT n.file_id, n.scraped_at, f.modified_at,
 FROM n JOIN f USING (file_id)
 WHERE n.scraped_at IS NOT NULL AND (epoch_us(f.modified_at) - epoch_us(n.scraped_at)) / 3.6e9 > 168
 """
+
+DOMAINS_DRIFT_SQL = """
+WITH lf AS (SELECT DISTINCT ON (file_id) file_id, file_path, modified_at FROM landed_files),
+files AS (SELECT s.file_id, lf.file_path, lf.modified_at FROM (SELECT DISTINCT file_id FROM exercise_snapshots) s
+          JOIN lf USING (file_id)),
+pairs AS (SELECT file_id, lag(file_id) OVER (ORDER BY modified_at, file_path, file_id) AS prev_file_id FROM files),
+feed AS (SELECT e.* FROM exercise_feed e JOIN files USING (file_id)),
+vals AS (
+  SELECT DISTINCT file_id, domain, value FROM (
+    SELECT file_id, 'body_parts' AS domain, unnest(primaryMuscles) AS value FROM feed
+    UNION ALL SELECT file_id, 'equipment', equipment FROM feed
+    UNION ALL SELECT file_id, 'targets', category FROM feed) x
+  WHERE value IS NOT NULL AND value <> '')
+SELECT p.file_id, p.prev_file_id, v.domain, v.value, 'appeared' AS change
+FROM pairs p JOIN vals v ON v.file_id = p.file_id
+WHERE NOT EXISTS (SELECT 1 FROM vals o WHERE o.file_id = p.prev_file_id AND o.domain = v.domain AND o.value = v.value)
+UNION ALL
+SELECT p.file_id, p.prev_file_id, v.domain, v.value, 'disappeared' AS change
+FROM pairs p JOIN vals v ON v.file_id = p.prev_file_id
+WHERE NOT EXISTS (SELECT 1 FROM vals n WHERE n.file_id = p.file_id AND n.domain = v.domain AND n.value = v.value)
+"""

@@ -197,3 +197,15 @@ def test_file_split_bound_covers_every_split(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.openCostInBytes")
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_sequence_index_is_consecutive_across_partitions(spark):
+    from fitforge.operators.ordering import with_sequence_index
+    # Repeated sort keys and a null key; the unique id breaks ties.
+    rows = [(i, (i * 7) % 13 if i % 11 else None) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, k int").repartition(7)
+    got = with_sequence_index(df, [F.col("k").asc_nulls_first(), F.col("id")]).collect()
+    expect = sorted(rows, key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[0]))
+    by_seq = sorted(got, key=lambda r: r["seq"])
+    assert [r["seq"] for r in by_seq] == list(range(len(rows)))
+    assert [(r["id"], r["k"]) for r in by_seq] == expect

@@ -89,7 +89,8 @@ def test_distinct_estimate_within_five_percent(spark, dataset):
 
 
 @pytest.mark.parametrize("fn,sql", [(MR.member_intensity_bands, MRQ.INTENSITY_BANDS_SQL),
-                                    (LR.landing_daily_arrivals, LRQ.DAILY_ARRIVALS_SQL)])
+                                    (LR.landing_daily_arrivals, LRQ.DAILY_ARRIVALS_SQL),
+                                    (CR.exercise_catalog_domains_drift, CRQ.DOMAINS_DRIFT_SQL)])
 def test_added_reports(spark, dataset, fn, sql):
     folder, con = dataset
     assert_same(fn(spark, folder), con, sql)
