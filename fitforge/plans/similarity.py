@@ -54,6 +54,8 @@ def exercise_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_pairs(items: DataFrame, threshold: float = 0.8, key: str = "id", text: str = "name") -> DataFrame:
     """All pairs (key_a < key_b) whose word sets have Jaccard index >= ``threshold``."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be in (0, 1]")
     t = Fraction(threshold).limit_denominator(10_000)
     num, den = t.numerator, t.denominator
     sets = items.select(F.col(key).alias("k"), word_set(F.col(text)).alias("w")) \
@@ -66,15 +68,14 @@ def similar_pairs(items: DataFrame, threshold: float = 0.8, key: str = "id", tex
     sets = sets.join(ranked, "k").withColumn("plen", F.col("n") - need + 1)
     prefix = sets.select("k", "n", F.explode(F.slice(F.col("ordered"), F.lit(1), F.col("plen"))).alias("e")) \
         .select("k", "n", F.col("e.tok").alias("tok"))
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cond = [
-        F.col("a.tok") == F.col("b.tok"),
-        F.col("a.k") < F.col("b.k"),
-        # size filter: t*|a| <= |b| <= |a|/t, in integers
-        F.col("b.n") * F.lit(den) >= F.col("a.n") * F.lit(num),
-        F.col("b.n") * F.lit(num) <= F.col("a.n") * F.lit(den),
-    ]
-    cands = a.join(b, cond).select(F.col("a.k").alias("ka"), F.col("b.k").alias("kb")).distinct()
+    # Size filter t*|a| <= |b| <= |a|/t as part of the join key: each prefix
+    # word of ``a`` asks for every compatible size of ``b``, so a frequent word
+    # splits into one join key per size and incompatible pairs never meet.
+    upper = F.floor(F.col("n") * F.lit(den) / F.lit(num))
+    a = prefix.select(F.col("k").alias("ka"), "tok",
+                      F.explode(F.sequence(need, upper)).alias("nb"))
+    b = prefix.select(F.col("k").alias("kb"), "tok", F.col("n").alias("nb"))
+    cands = a.join(b, ["tok", "nb"]).where(F.col("ka") < F.col("kb")).select("ka", "kb").distinct()
     w = sets.select("k", "w")
     pairs = cands.join(w.withColumnsRenamed({"k": "ka", "w": "wa"}), "ka") \
         .join(w.withColumnsRenamed({"k": "kb", "w": "wb"}), "kb")

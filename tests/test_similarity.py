@@ -33,3 +33,30 @@ def test_connected_groups_chain(spark):
                                   "id string, name string")
     got = {r.id: r.group_id for r in S.connected_groups(edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d"}
+
+
+def test_similar_pairs_match_brute_force(spark):
+    import random
+    from fractions import Fraction
+    rnd = random.Random(7)
+    vocab = [f"w{i}" for i in range(12)]
+    # made-up names for the test: word sets of 1-6 words, one very frequent word, repeated names
+    names = []
+    for i in range(160):
+        words = rnd.sample(vocab, rnd.randint(1, 6))
+        if i % 3 == 0:
+            words.append("common")
+        names.append((f"id{i:03d}", " ".join(words)))
+    names += [("dup1", names[0][1]), ("dup2", names[0][1])]
+    df = spark.createDataFrame(names, "id string, name string")
+    for threshold in (0.34, 0.5, 0.8, 1.0):
+        t = Fraction(threshold).limit_denominator(10_000)
+        sets = {k: set(v.split()) for k, v in names}
+        expect = {}
+        for ka, wa in sets.items():
+            for kb, wb in sets.items():
+                if ka < kb and Fraction(len(wa & wb), len(wa | wb)) >= t:
+                    expect[(ka, kb)] = len(wa & wb) / len(wa | wb)
+        got = {(r.id_a, r.id_b): r.similarity for r in S.similar_pairs(df, threshold).collect()}
+        assert got.keys() == expect.keys(), threshold
+        assert all(abs(got[p] - expect[p]) < 1e-12 for p in got)
