@@ -152,8 +152,11 @@ def exercise_recommendation(spark: SparkSession, tables_dir: str, k: int = 5) ->
     ws = Window.partitionBy("workout_type", "experience_level", "fitness_band") \
         .orderBy(F.col("score").desc(), F.col("id"))
     seg_top = cand.withColumn("rank", F.row_number().over(ws)).where(F.col("rank") <= k)
+    # seg_top holds at most k rows per (workout type, level, band), all three
+    # from the fixed tables above, so it is broadcast: a shuffle join on these
+    # few keys would put every member into a handful of tasks.
     out = members.select("file_id", "line_no", "workout_type", "experience_level", "fitness_band") \
-        .join(seg_top, ["workout_type", "experience_level", "fitness_band"])
+        .join(F.broadcast(seg_top), ["workout_type", "experience_level", "fitness_band"])
     return out.select("file_id", "line_no", "workout_type", "experience_level", "fitness_band",
                       F.col("rank").cast("int").alias("rank"), F.col("id").alias("exercise_id"),
                       F.col("name").alias("exercise_name"), "category", "level", "complexity_score")
