@@ -56,13 +56,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one if unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    given; the local fallback exists for single-machine runs only.
+    given. A local session without one gets a temporary folder; any other session
+    without one is refused, because its executors would each write to their own disk.
     """
     d = checkpoint_dir(spark)
     if not d:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="fitforge-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return spark.sparkContext.getCheckpointDir() or d
 
 
