@@ -100,10 +100,35 @@ def hashed_words(texts: pa.Array, lower: bool) -> Iterator[Words]:
         finishes[:-1] &= ~inside[1:] | edge[1:size]
         starts = np.flatnonzero(begins)
         ends = np.flatnonzero(finishes) + 1
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table("up", BASE, size + 1)[:size], out=sums[1:])
-        hashes = (sums[ends] - sums[starts]) * _power_table("down", BASE_INVERSE, size + 1)[starts]
-        yield Words(first, np.searchsorted(starts, offsets), mix(hashes), starts, ends, data)
+        yield Words(first, np.searchsorted(starts, offsets), span_hashes(data, starts, ends), starts, ends, data)
+
+
+def letter_runs(texts: pa.Array) -> Iterator[Words]:
+    """As ``hashed_words``, for runs of letters: A-Z in lower case, and every character outside ASCII."""
+    for first, offsets, data in text_chunks(texts):
+        data = data + (((data >= 65) & (data <= 90)).astype(np.uint8) << 5)
+        inside = ((data >= 97) & (data <= 122)) | (data >= 128)
+        edge = np.zeros(len(data) + 1, dtype=bool)
+        edge[offsets] = True
+        begins, finishes = inside.copy(), inside.copy()
+        begins[1:] &= ~inside[:-1] | edge[1:-1]
+        finishes[:-1] &= ~inside[1:] | edge[1:-1]
+        starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+        yield Words(first, np.searchsorted(starts, offsets), span_hashes(data, starts, ends), starts, ends, data)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of every span of ``data``."""
+    size = len(data)
+    sums = np.zeros(size + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table("up", BASE, size + 1)[:size], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table("down", BASE_INVERSE, size + 1)[starts])
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions start .. start + length - 1 of every run, one run after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
