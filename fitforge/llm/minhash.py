@@ -39,7 +39,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     its component is null and it is kept. An empty table gives an empty result.
 
     Documents with equal sets are compared once, through their smallest id. Within an inverted list
-    every document is first compared with the smallest one only. Pairs that are still
+    every document is first compared with two hubs only: the one whose retained values are the most common, then
+    the one with the smallest share of shingles of its own, mostly the original of its near copies. Pairs that are still
     apart are then compared directly, unless the shingles that a document shares with no other
     candidate already rule the link out. So a large group of near copies costs few comparisons, and
     no link between components is lost.
@@ -60,11 +61,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .join(lists.select("id").distinct(), "id")
         .checkpoint()
     )
-    first = _verified(_hub_pairs(lists), nodes, texts).checkpoint()
-    apart = _pairs_still_apart(lists, connected_components(first), nodes, texts)
-    second = _verified(apart, nodes, texts)
+    links = _verified(_hub_pairs(lists.withColumn("component", F.col("id"))), nodes, texts).checkpoint()
+    still_open = _open_documents(lists, connected_components(links), nodes, texts).checkpoint()
+    central = still_open.select("value", "id", "component", (-F.col("alone") / F.col("n")).alias("weight"))
+    links = links.unionByName(_verified(_hub_pairs(central), nodes, texts)).checkpoint()
+    apart = _pairs_still_apart(_placed(still_open.drop("component"), connected_components(links)))
     same_id = _rows_of_one_id(sketches, nodes)
-    found = connected_components(first.unionByName(second).unionByName(same_id))
+    found = connected_components(links.unionByName(_verified(apart, nodes, texts)).unionByName(same_id))
     classes = (
         nodes.join(found, nodes["id"] == found["node"], "left")
         .select("set_a", "set_b", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
@@ -122,7 +125,9 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _inverted_lists(nodes: DataFrame) -> DataFrame:
-    """(value, id): the documents that retain a value, for as many values per document as needed.
+    """(value, id, weight): the documents that retain a value, for as many values per document as needed.
+
+    ``weight`` adds up how many documents retain each of the document's values.
 
     A similar pair shares at least ``SHARED_AT_LEAST`` retained values (three quarters of them in short
     documents). So it is enough to list each document under all but that many of its values plus one, and
@@ -142,14 +147,26 @@ def _inverted_lists(nodes: DataFrame) -> DataFrame:
         .withColumn("left", F.expr("places - (retained - size(common))"))
         .where("left > 0")
     )
-    return ranked.select("id", F.explode(F.slice("common", F.lit(1), F.col("left"))).alias("one")).select(
-        F.col("one.value").alias("value"), "id"
+    weight = F.aggregate("common", F.lit(0).cast("long"), lambda total, x: total + x["documents"])
+    return ranked.select("id", weight.alias("weight"), F.explode(F.slice("common", F.lit(1), F.col("left"))).alias("one")).select(
+        F.col("one.value").alias("value"), "id", "weight"
+    )
+
+
+def _hub_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs of each list's heaviest document with all documents of other components."""
+    hubs = placed.groupBy("value").agg(F.max_by(F.struct("id", "component"), F.struct("weight", "id")).alias("hub"))
+    return (
+        placed.join(hubs, "value")
+        .where("component <> hub.component")
+        .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
+        .distinct()
     )
 
 
-def _hub_pairs(lists: DataFrame) -> DataFrame:
-    hubs = lists.groupBy("value").agg(F.min("id").alias("a"))
-    return lists.join(hubs, "value").where("a <> id").select("a", F.col("id").alias("b")).distinct()
+def _placed(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """The lists with each document's component so far."""
+    return lists.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def _estimate(x: str, y: str) -> str:
@@ -184,15 +201,13 @@ def _similar_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _pairs_still_apart(lists: DataFrame, found: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of one list in different components that could still be similar.
+def _open_documents(lists: DataFrame, found: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lists without the documents that can't be similar to any of another component.
 
-    A document with n shingles, u of which no other candidate has, can only be similar to documents of at
-    most (4n - 7u) / 3 shingles: that follows from the share of the union that the pair must have.
+    A document with n shingles, ``alone`` of which no other candidate has, can only be similar to documents of at
+    ``most`` (4n - 7 alone) / 3 shingles: that follows from the share of the union that the pair must have.
     """
-    placed = lists.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
+    placed = _placed(lists, found)
     mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_lists = placed.join(mixed.select("value"), "value").checkpoint()
     shingles = texts.join(open_lists.select("id").distinct(), "id").mapInArrow(_all_shingles, "id long, shingles array<long>")
@@ -202,17 +217,24 @@ def _pairs_still_apart(lists: DataFrame, found: DataFrame, nodes: DataFrame, tex
         .agg(F.min("id").alias("id"), F.max("id").alias("last"))
         .where("id = last")
         .groupBy("id")
-        .agg(F.count("*").alias("u"))
+        .agg(F.count("*").alias("alone"))
     )
     share = SIMILAR_PERCENT / (100 + SIMILAR_PERCENT)  # of both sizes' sum, the least overlap of a similar pair
     limits = (
         nodes.select("id", "n", "sketch")
         .join(open_lists.select("id").distinct(), "id")
         .join(alone, "id", "left")
-        .withColumn("most", ((F.col("n") - F.coalesce("u", F.lit(0))) / share - F.col("n") + 1e-6))
+        .fillna(0, ["alone"])
+        .withColumn("most", ((F.col("n") - F.col("alone")) / share - F.col("n") + 1e-6))
         .where(f"100 * most >= {SIMILAR_PERCENT} * n")
     )
-    side = open_lists.join(limits, "id").select("value", "id", "component", "n", "most", "sketch").checkpoint()
+    return open_lists.join(limits, "id").select("value", "id", "component", "n", "most", "alone", "sketch")
+
+
+def _pairs_still_apart(side: DataFrame) -> DataFrame:
+    """Pairs of one list in different components that could still be similar."""
+    mixed = side.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    side = side.join(mixed.select("value"), "value").select("value", "id", "component", "n", "most", "sketch").checkpoint()
     left = side.select("value", *(F.col(c).alias(f"{c}_a") for c in side.columns[1:]))
     right = side.select("value", *(F.col(c).alias(f"{c}_b") for c in side.columns[1:]))
     close = F.expr(

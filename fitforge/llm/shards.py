@@ -64,11 +64,12 @@ def _propagate(linked: DataFrame, quota: float, round_no: int) -> DataFrame:
     """
     votes = linked.groupBy(*LINK, "shard").agg(F.count("*").alias("votes"))
     by_votes = Window.partitionBy(*LINK).orderBy(F.desc("votes"), "shard")  # at most one row per shard
-    ranked = votes.select(
+    # a group that fills whole shards gets one more, for other groups hold places there too
+    ranked = votes.withColumn("members", F.sum("votes").over(Window.partitionBy(*LINK))).select(
         *LINK,
         "shard",
         F.row_number().over(by_votes).alias("place"),
-        F.ceil(F.sum("votes").over(Window.partitionBy(*LINK)) / max(quota, 1.0)).alias("homes"),
+        F.expr(f"if(members <= {quota}D, 1, ceil(members / {max(quota, 1.0)}D) + 1)").alias("homes"),
     )
     homes = ranked.where("place <= homes").groupBy(*LINK).agg(F.array_sort(F.collect_list(F.struct("place", "shard"))).alias("targets"))
     wishes = ranked.join(homes, LINK).select(*LINK, "shard", (F.col("place") <= F.col("homes")).alias("home"), "targets.shard")

@@ -32,7 +32,7 @@ WIDTHS = (1, 2, 3)
 FILTERS = 4  # of each width
 PREFIX_BYTES = 4
 EPOCHS = 8
-PADS = max(WIDTHS)
+PADS = max(WIDTHS) + 1  # empty places after each document, so that no filter reaches the next one
 
 # frequent function words that tell apart the languages whose thresholds are calibrated
 FUNCTION_WORDS = {
