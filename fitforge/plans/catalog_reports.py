@@ -27,7 +27,7 @@ from fitforge.sources.tables import Tables
 
 def catalog_level_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog mix per (level, category): count, mean complexity, equipment share."""
-    cat = exercise_catalog_history(spark, tables_dir)
+    cat = exercise_catalog_history(spark, tables_dir, unused=("images",))
     return cat.groupBy("level", "category").agg(
         F.count(F.lit(1)).alias("exercises"),
         F.avg("complexity_score").alias("avg_complexity_score"),
@@ -43,7 +43,7 @@ def _muscle_rows(cat: DataFrame) -> DataFrame:
 
 def muscle_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per muscle: catalog rows working it as main, as secondary, and at all."""
-    m = _muscle_rows(exercise_catalog_history(spark, tables_dir))
+    m = _muscle_rows(exercise_catalog_history(spark, tables_dir, unused=("images", "instructions")))
     return m.groupBy("muscle").agg(
         F.count_if(F.array_contains("primaryMuscles", F.col("muscle"))).alias("primary_exercises"),
         F.count_if(F.array_contains("secondaryMuscles", F.col("muscle"))).alias("secondary_exercises"),
@@ -52,14 +52,14 @@ def muscle_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def muscle_exercise_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per muscle: the sorted ids of the catalog rows working it."""
-    m = _muscle_rows(exercise_catalog_history(spark, tables_dir))
+    m = _muscle_rows(exercise_catalog_history(spark, tables_dir, unused=("images", "instructions")))
     idx = m.groupBy("muscle").agg(F.sort_array(F.collect_set("id")).alias("exercise_ids"))
     return idx.select("muscle", F.size("exercise_ids").cast("bigint").alias("exercise_count"), "exercise_ids")
 
 
 def equipment_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned equipment value: count, equipment flag and mean difficulty."""
-    cat = exercise_catalog_history(spark, tables_dir)
+    cat = exercise_catalog_history(spark, tables_dir, unused=("images", "instructions"))
     return cat.groupBy("equipment").agg(
         F.count(F.lit(1)).alias("exercises"),
         F.max("requires_equipment").alias("requires_equipment"),
@@ -92,7 +92,7 @@ def exercise_payload_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exercise_name_search(spark: SparkSession, tables_dir: str, q: str = "press") -> DataFrame:
     """Catalog rows whose name contains the cleaned search phrase."""
-    cat = exercise_catalog_history(spark, tables_dir)
+    cat = exercise_catalog_history(spark, tables_dir, unused=("images", "instructions"))
     phrase = clean_text(F.lit(q))
     return cat.where(F.col("name").contains(phrase)) \
         .select("id", "name", "level", "category", "equipment", "movement_type")

@@ -15,6 +15,7 @@ after it and the shuffles carry only the raw record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,10 @@ def with_source_order(feed: DataFrame, listing: DataFrame, listed_first: bool =
             .drop("file_path", "modified_at", "_pos"))
 
 
+# Fields that no rule on the other columns reads.
+FREE_FIELDS = ("images", "instructions", "primaryMuscles", "secondaryMuscles", "force", "mechanic")
+
+
 @dataclass
 class CatalogStages:
     """The intermediate DataFrames of one catalog build."""
@@ -137,15 +142,25 @@ def exercise_strict_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- catalog
 
 
-def _stages(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> CatalogStages:
+def _stages(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+            unused: Sequence[str] = ()) -> CatalogStages:
+    """The catalog build; columns in ``unused`` are null there and never read.
+
+    The dedup keeps a record as one struct, which Spark can't prune by itself.
+    """
     t = Tables(spark, tables_dir)
-    return build_catalog(t.exercise_feed, t.landed_files, t.exercise_snapshots, ctx)
+    feed = t.exercise_feed
+    feed = feed.withColumns({c: F.lit(None).cast(feed.schema[c].dataType) for c in unused})
+    return build_catalog(feed, t.landed_files, t.exercise_snapshots, ctx)
 
 
 def exercise_catalog_history(spark: SparkSession, tables_dir: str,
-                             ctx: RunContext | None = None) -> DataFrame:
-    """One catalog row per exercise id over every landed record."""
-    return _stages(spark, tables_dir, ctx).catalog
+                             ctx: RunContext | None = None, unused: Sequence[str] = ()) -> DataFrame:
+    """One catalog row per exercise id over every landed record.
+
+    A caller that does not need some free fields of the feed (see ``FREE_FIELDS``) names them in ``unused``.
+    """
+    return _stages(spark, tables_dir, ctx, unused).catalog
 
 
 def quarantine(stages: CatalogStages) -> DataFrame:
@@ -174,7 +189,7 @@ def quarantine(stages: CatalogStages) -> DataFrame:
 
 def exercise_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed record the catalog job does not keep, with its reasons."""
-    return quarantine(_stages(spark, tables_dir))
+    return quarantine(_stages(spark, tables_dir, unused=FREE_FIELDS))
 
 
 def run_stats(stages: CatalogStages, n_fields: int = len(R.TEXT_FIELDS)) -> DataFrame:
@@ -193,7 +208,7 @@ def run_stats(stages: CatalogStages, n_fields: int = len(R.TEXT_FIELDS)) -> Data
 
 def exercise_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run statistics of the catalog job over all landed records."""
-    return run_stats(_stages(spark, tables_dir))
+    return run_stats(_stages(spark, tables_dir, unused=FREE_FIELDS))
 
 
 CHECKS = [
@@ -225,7 +240,7 @@ def quality_checks(catalog: DataFrame, stats: DataFrame) -> DataFrame:
 
 def catalog_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documented post-run checks on the full catalog."""
-    st = _stages(spark, tables_dir)
+    st = _stages(spark, tables_dir, unused=FREE_FIELDS)
     return quality_checks(st.catalog, run_stats(st))
 
 

@@ -120,6 +120,8 @@ EXPERIENCE_LEVELS = {
     "intermediate": ("beginner", "intermediate"),
     "expert": ("beginner", "intermediate", "expert"),
 }
+# Members of an unknown type or level are served as these.
+DEFAULT_WORKOUT, DEFAULT_EXPERIENCE = "cardio", "beginner"
 # Target complexity score of each fitness band (low, mid, high).
 BAND_TARGETS = {"low": 1.5, "mid": 2.5, "high": 3.5}
 
@@ -129,13 +131,20 @@ def _pairs(mapping: dict, key: str, value: str, spark: SparkSession) -> DataFram
 
 
 def exercise_recommendation(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Top-k catalog exercises for each member, chosen by workout type, experience and fitness band."""
+    """Top-k catalog exercises for each member, chosen by workout type, experience and fitness band.
+
+    A missing or unknown workout type or level counts as the default one, so every member gets exercises.
+    """
     prof = member_profiles_history(spark, tables_dir)
     cat = exercise_catalog_history(spark, tables_dir)
     cuts = prof.agg(F.percentile_approx("fitness_score", [1 / 3, 2 / 3], 10000).alias("q")).first()["q"]
     cuts = cuts if cuts else [0.0, 0.0]
     band = bucketize(F.col("fitness_score"), cuts, ("low", "mid", "high"))
-    members = prof.withColumn("fitness_band", F.when(F.col("fitness_score").isNotNull(), band).otherwise("mid"))
+    known = lambda c, names, default: F.when(F.col(c).isin(*names), F.col(c)).otherwise(default)
+    members = prof.withColumns({
+        "fitness_band": F.when(F.col("fitness_score").isNotNull(), band).otherwise("mid"),
+        "workout_type": known("workout_type", WORKOUT_CATEGORIES, DEFAULT_WORKOUT),
+        "experience_level": known("experience_level", EXPERIENCE_LEVELS, DEFAULT_EXPERIENCE)})
     bands = F.array(*[F.struct(F.lit(b).alias("fitness_band"), F.lit(t).alias("target"))
                       for b, t in BAND_TARGETS.items()])
     # Per (category, level, band): the k exercises closest to the band's target complexity.

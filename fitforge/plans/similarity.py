@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitforge.functions.text import word_set
-from fitforge.plans.exercise_catalog import exercise_catalog_history, exercise_text_clean
+from fitforge.plans.exercise_catalog import FREE_FIELDS, exercise_catalog_history, exercise_text_clean
 from fitforge.session import ensure_checkpoint_dir
 
 
@@ -89,5 +89,5 @@ def similar_pairs(items: DataFrame, threshold: float = 0.8, key: str = "id", tex
 
 def exercise_near_duplicate_names(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of catalog exercises whose cleaned names are nearly the same word set."""
-    cat = exercise_catalog_history(spark, tables_dir).select("id", "name")
+    cat = exercise_catalog_history(spark, tables_dir, unused=FREE_FIELDS).select("id", "name")
     return similar_pairs(cat, threshold)

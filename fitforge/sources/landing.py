@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitforge.operators.sizing import bounded_broadcast
 
 LANDING_PREFIX = "landing/"
 KAGGLE_PREFIX = "landing/kaggle/"
@@ -37,8 +36,7 @@ def folder(path: Column) -> Column:
 def with_dataset(files: DataFrame, datasets: DataFrame) -> DataFrame:
     """Add ``dataset_id`` and ``file_format`` of the dataset whose folder holds the file.
 
-    The dataset registry is a small table: it is broadcast after a check of
-    its row count, so the listing is not shuffled for this join.
+    Spark broadcasts the dataset registry if its size allows.
     """
     fold = folder(F.col("file_path"))
     cands = F.array(
@@ -48,7 +46,7 @@ def with_dataset(files: DataFrame, datasets: DataFrame) -> DataFrame:
     reg = datasets.select(F.col("slug").alias("_slug"), "dataset_id", "file_format")
     keyed = files.withColumn("_slugs", F.array_distinct(F.filter(cands, lambda x: x.isNotNull())))
     exploded = keyed.select("file_id", F.explode("_slugs").alias("_slug"))
-    matched = (exploded.join(bounded_broadcast(reg), "_slug")
+    matched = (exploded.join(reg, "_slug")
                .groupBy("file_id")
                .agg(F.min_by(F.struct("dataset_id", "file_format"), "dataset_id").alias("_ds")))
     return (keyed.drop("_slugs")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fitforge.functions.numbers import null_if_missing, parse_decimal
-from fitforge.operators.sizing import BROADCAST_MAX_ROWS, file_split_bound
 
 # Numeric measures of a member row, in table order.
 MEASURES = (
@@ -66,25 +65,24 @@ def read_member_csv(spark: SparkSession, path: str, aliases: dict | None = None)
           .withColumn("file_path", F.col("_metadata.file_path"))
           .withColumn("_block", F.col("_metadata.file_block_start"))
           .withColumn("_mono", F.monotonically_increasing_id()))
-    return with_line_numbers(df, broadcast_splits=file_split_bound(spark, path) <= BROADCAST_MAX_ROWS)
+    return with_line_numbers(df)
 
 
-def with_line_numbers(df: DataFrame, broadcast_splits: bool = False) -> DataFrame:
+def with_line_numbers(df: DataFrame) -> DataFrame:
     """Number the data lines of each file from 1, in file order.
 
     Rows of one file split are consecutive in one task, so the offset inside
     a split is ``_mono - min(_mono)``; the lines of earlier splits of the same
     file are added from a small per-split count.  No row is moved to do this:
-    only the per-split table (one row per split) is aggregated.  That table is
-    broadcast only when the caller has bounded the number of splits; otherwise
-    Spark plans the join from measured sizes.
+    only the per-split table (one row per split) is aggregated.  Spark
+    plans the join from measured sizes.
     """
     splits = df.groupBy("file_path", "_block").agg(
         F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     splits = splits.drop("_n")
-    out = df.join(F.broadcast(splits) if broadcast_splits else splits, ["file_path", "_block"])
+    out = df.join(splits, ["file_path", "_block"])
     return (out.withColumn("line_no", (F.col("_mono") - F.col("_first") + F.col("_before") + 1).cast("int"))
             .drop("_block", "_mono", "_first", "_before"))
 

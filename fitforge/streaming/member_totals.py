@@ -7,54 +7,43 @@ from pyspark.sql import functions as F
 
 from fitforge.plans import member_rules as R
 from fitforge.plans.member_profiles import IDENT, typed_rows
-from fitforge.sinks.tables import VersionedTable, not_applied
+from fitforge.sinks.tables import VersionedTable
 from fitforge.sources.landing import distinct_files
 from fitforge.streaming.common import run_available
 
 KEYS = ["day", "workout_type"]
-# Stored per (day, workout type); the mean session length is hours_sum / hours_n.
-SUMS = ["sessions", "calories_burned", "hours_sum", "hours_n"]
 
 
 def daily_totals_stream(spark: SparkSession, rows_dir: str, rows_schema, listing: DataFrame,
-                        result_path: str, checkpoint: str, files_per_batch: int = 1):
-    """Start the stream; each micro-batch adds its totals to the stored table.
-
-    ``rows_dir`` holds one Parquet file per landed member file, so a landed
-    file arrives whole in one micro-batch and its repeated rows (copies
-    within the file) are removed inside the batch.  The batch's totals per
-    (day, workout type) are added to the stored totals and committed with
-    the ids of the files applied; files the table's log already names are
-    skipped, so a replayed batch or a re-landed file adds nothing.  No
-    streaming state is kept, so nothing grows with the number of rows, and a
-    file that lands late still adds to its day.
+                        result_path: str, checkpoint: str, files_per_batch: int = 100):
+    """Start the stream; each micro-batch puts the new totals of its days into the stored table.
+
+    A row is known by its landed file and line, so a file may arrive in parts, again, or late: every row counts
+    once. The rows seen and the running totals are the stream's checkpointed state. A micro-batch hands over
+    whole totals, so repeating one after a failure changes nothing.
     """
     stream = (spark.readStream.schema(rows_schema).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", True).parquet(rows_dir))
-    rows = R.recode_texts(R.validate(typed_rows(stream)))
+    rows = R.recode_texts(R.validate(typed_rows(stream))).dropDuplicates(IDENT)
     files = distinct_files(listing).select("file_id", "modified_at")
+    totals = rows.join(files, "file_id").withColumn("day", F.to_date("modified_at")).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("calories_burned").alias("calories_burned"),
+        F.avg("session_duration_hours").alias("avg_session_hours"))
     table = VersionedTable(spark, result_path)
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        new = not_applied(batch, table).dropDuplicates(IDENT)
-        dated = new.join(files, "file_id").withColumn("day", F.to_date("modified_at"))
-        part = dated.groupBy(*KEYS).agg(
-            F.count(F.lit(1)).alias("sessions"), F.sum("calories_burned").alias("calories_burned"),
-            F.sum("session_duration_hours").alias("hours_sum"),
-            F.count("session_duration_hours").alias("hours_n"))
-        cur = table.current()
-        if cur is not None:
-            part = cur.select(*part.columns).unionByName(part).groupBy(*KEYS).agg(
-                *[F.sum(c).alias(c) for c in SUMS])
-        table.commit(part, batch.select("file_id"))
-
-    return (rows.writeStream.foreachBatch(merge)
+    def merge(changed: DataFrame, epoch: int) -> None:
+        current = table.current()
+        if current is not None:
+            same = [current[k].eqNullSafe(changed[k]) for k in KEYS]
+            changed = current.join(changed, same, "left_anti").unionByName(changed)
+        table.commit(changed, spark.createDataFrame([], "file_id bigint"))
+
+    return (totals.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def run_daily_totals(spark: SparkSession, rows_dir: str, rows_schema, listing: DataFrame,
                      result_path: str, checkpoint: str) -> DataFrame:
     run_available(daily_totals_stream(spark, rows_dir, rows_schema, listing, result_path, checkpoint))
-    cur = VersionedTable(spark, result_path).current()
-    return cur.select("day", "workout_type", F.col("sessions").cast("bigint"), "calories_burned",
-                      F.try_divide("hours_sum", "hours_n").alias("avg_session_hours"))
+    return VersionedTable(spark, result_path).current().select(
+        "day", "workout_type", F.col("sessions").cast("bigint"), "calories_burned", "avg_session_hours")

@@ -47,6 +47,8 @@ def test_recommendations_match_brute_force(spark, small):
     cat = exercise_catalog_history(spark, folder).select("id", "category", "level", "complexity_score").toPandas()
     segs = got[["workout_type", "experience_level", "fitness_band"]].drop_duplicates()
     assert len(segs) > 0
+    members = member_profiles_history(spark, folder).select("file_id", "line_no").count()
+    assert len(got[["file_id", "line_no"]].drop_duplicates()) == members
     for _, s in segs.iterrows():
         cats = L.WORKOUT_CATEGORIES[s.workout_type]
         lvls = L.EXPERIENCE_LEVELS[s.experience_level]

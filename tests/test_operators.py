@@ -171,34 +171,6 @@ def test_member_recode_and_rules(spark):
     assert fails == [[], ["age_range", "height_range", "avg_bpm_range"]]
 
 
-def test_bounded_broadcast_marks_only_small_sides(spark):
-    from fitforge.operators.sizing import bounded_broadcast
-    small = spark.range(5)
-    big = spark.range(50)
-    assert bounded_broadcast(big, max_rows=10) is big
-    marked = bounded_broadcast(small, max_rows=10)
-    assert marked is not small
-    fact = spark.range(1000).withColumnRenamed("id", "k")
-    assert fact.join(marked, fact.k == F.col("id")).count() == 5
-
-
-def test_file_split_bound_covers_every_split(spark, tmp_path):
-    from fitforge.operators.sizing import file_split_bound
-    folder = tmp_path / "rows"
-    spark.range(20000).selectExpr("id", "repeat('x', 100) AS pad").coalesce(2).write.csv(str(folder))
-    spark.conf.set("spark.sql.files.openCostInBytes", str(64 << 10))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 << 10))
-    try:
-        df = spark.read.csv(str(folder)).select(F.col("_metadata.file_path").alias("p"),
-                                                F.col("_metadata.file_block_start").alias("b"))
-        splits = df.distinct().count()
-        assert splits > 2
-        assert file_split_bound(spark, str(folder)) >= splits
-    finally:
-        spark.conf.unset("spark.sql.files.openCostInBytes")
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def test_sequence_index_is_consecutive_across_partitions(spark):
     from fitforge.operators.ordering import with_sequence_index
     # Repeated sort keys and a null key; the unique id breaks ties.

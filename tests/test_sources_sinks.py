@@ -81,3 +81,12 @@ def test_unknown_format_rejected(spark):
     df = spark.createDataFrame([(1,)], "k int")
     with pytest.raises(ValueError):
         export(df, None, tempfile.mkdtemp(prefix="export-"), RunContext(), "xml")
+
+
+def test_csv_keeps_white_space_at_the_edges(spark, tmp_path):
+    from fitforge.sinks.files import write_csv
+    rows = [("curl_1 ", " a", ["x ", "y"]), ("curl_1", "b\n ", []), ("\t", 'say "hi" ', None)]
+    df = spark.createDataFrame(rows, "id string, name string, tags array<string>")
+    write_csv(df, str(tmp_path / "out"))
+    back = {tuple(r) for r in read_csv_back(spark, str(tmp_path / "out")).collect()}
+    assert back == {("curl_1 ", " a", "x |y"), ("curl_1", "b\n ", None), ("\t", 'say "hi" ', None)}
