@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitforge.llm.components import connected_components
@@ -26,6 +26,9 @@ SIMILAR_PERCENT = 75
 SKETCH = 32
 SHARED_AT_LEAST = 10
 
+# Documents that share a shingle with so few others are compared with them directly.
+FEW_HOLDERS = 64
+
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -41,9 +44,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents with equal sets are compared once, through their smallest id. Within an inverted list
     every document is first compared with two hubs only: the one whose retained values are the most common, then
     the one with the smallest share of shingles of its own, mostly the original of its near copies. Pairs that are still
-    apart are then compared directly, unless the shingles that a document shares with no other
-    candidate already rule the link out. So a large group of near copies costs few comparisons, and
-    no link between components is lost.
+    apart are then compared directly in two ways: those that share a rare shingle (of at most ``FEW_HOLDERS``
+    candidates), and the others, for which no rare shingle can lie in both documents. That rules nearly all
+    of them out by size alone. So a large group of near copies costs few comparisons, and no link
+    between components is lost.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -62,12 +66,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .checkpoint()
     )
     links = _verified(_hub_pairs(lists.withColumn("component", F.col("id"))), nodes, texts).checkpoint()
-    still_open = _open_documents(lists, connected_components(links), nodes, texts).checkpoint()
-    central = still_open.select("value", "id", "component", (-F.col("alone") / F.col("n")).alias("weight"))
+    still_open = _mixed(_placed(lists, _nearest_hubs(links))).checkpoint()
+    open_texts = texts.join(still_open.select("id").distinct(), "id")
+    few = _rare_shingles(open_texts).checkpoint()
+    sizes = nodes.select("id", "n").join(open_texts.groupBy("id").agg(F.count("*").alias("rows")), "id").checkpoint()
+    common = still_open.join(_without_rare(sizes, few), "id").checkpoint()
+    central = common.select("value", "id", "component", (-F.col("alone") / F.col("n")).alias("weight"))
     links = links.unionByName(_verified(_hub_pairs(central), nodes, texts)).checkpoint()
-    apart = _pairs_still_apart(_placed(still_open.drop("component"), connected_components(links)))
+    found = connected_components(links)
+    apart = _pairs_still_apart(_placed(common.drop("component"), found)).unionByName(_rare_pairs(_placed(few, found), sizes)).distinct()
     same_id = _rows_of_one_id(sketches, nodes)
-    found = connected_components(links.unionByName(_verified(apart, nodes, texts)).unionByName(same_id))
+    joined = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    found = connected_components(joined.unionByName(_verified(apart, nodes, texts)).unionByName(same_id))
     classes = (
         nodes.join(found, nodes["id"] == found["node"], "left")
         .select("set_a", "set_b", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
@@ -164,6 +174,18 @@ def _hub_pairs(placed: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_hubs(links: DataFrame) -> DataFrame:
+    """(node, component): the node with the most links among each node and its neighbours.
+
+    Nodes with the same one are connected. That is enough to choose the next hubs, and it takes no rounds.
+    """
+    both = links.select(F.col("a").alias("node"), F.col("b").alias("near")).unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("near")))
+    degrees = both.groupBy("node").agg(F.count("*").alias("links"))
+    near = both.join(degrees.withColumnRenamed("node", "near"), "near").select("node", "near", "links")
+    choices = near.unionByName(degrees.select("node", F.col("node").alias("near"), "links"))
+    return choices.groupBy("node").agg(F.max_by("near", F.struct("links", "near")).alias("component"))
+
+
 def _placed(lists: DataFrame, found: DataFrame) -> DataFrame:
     """The lists with each document's component so far."""
     return lists.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -201,48 +223,98 @@ def _similar_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _open_documents(lists: DataFrame, found: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The lists without the documents that can't be similar to any of another component.
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The lists that hold documents of more than one component."""
+    mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(mixed.select("value"), "value")
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """(id, value, times, documents): the shingles that at most ``FEW_HOLDERS`` of the documents have.
 
-    A document with n shingles, ``alone`` of which no other candidate has, can only be similar to documents of at
-    ``most`` (4n - 7 alone) / 3 shingles: that follows from the share of the union that the pair must have.
+    Shingles with the same holders, such as those of one passage, are named by the smallest of them; ``times`` says how
+    many there are.
     """
-    placed = _placed(lists, found)
-    mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lists = placed.join(mixed.select("value"), "value").checkpoint()
-    shingles = texts.join(open_lists.select("id").distinct(), "id").mapInArrow(_all_shingles, "id long, shingles array<long>")
-    alone = (
-        shingles.select("id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("id").alias("id"), F.max("id").alias("last"))
-        .where("id = last")
-        .groupBy("id")
-        .agg(F.count("*").alias("alone"))
+    shingles = texts.mapInArrow(_all_shingles, "id long, shingles array<long>").select("id", F.explode("shingles").alias("value"))
+    holders = F.try_sum(F.shiftright(F.xxhash64("id"), 8))  # the sum names the set; it can overflow for frequent shingles only
+    few = (
+        shingles.groupBy("value")
+        .agg(F.count("*").alias("documents"), F.min("id").alias("first"), F.max("id").alias("last"), holders.alias("holders"))
+        .where(F.col("documents") <= FEW_HOLDERS)
+        .groupBy("documents", "first", "last", "holders")
+        .agg(F.min("value").alias("value"), F.count("*").alias("times"))
+        .checkpoint()
     )
+    own = few.where("documents = 1").select(F.col("first").alias("id"), "value", "times", "documents")
+    return own.unionByName(shingles.join(few.where("documents > 1").select("value", "times", "documents"), "value"))
+
+
+def _most(unshared: Column) -> Column:
+    """The largest set that can be similar to one of n shingles, ``unshared`` of which it lacks: (4n - 7 unshared) / 3.
+
+    That follows from the share of the union that the pair must have. Rows that share an id have different sets, so
+    nothing is ruled out for them.
+    """
     share = SIMILAR_PERCENT / (100 + SIMILAR_PERCENT)  # of both sizes' sum, the least overlap of a similar pair
-    limits = (
-        nodes.select("id", "n", "sketch")
-        .join(open_lists.select("id").distinct(), "id")
-        .join(alone, "id", "left")
-        .fillna(0, ["alone"])
-        .withColumn("most", ((F.col("n") - F.col("alone")) / share - F.col("n") + 1e-6))
+    return (F.col("n") - F.when(F.col("rows") == 1, unshared).otherwise(0)) / share - F.col("n") + 1e-6
+
+
+def _without_rare(sizes: DataFrame, few: DataFrame) -> DataFrame:
+    """(id, n, most, alone) of the documents that can be similar to one with which they share no rare shingle.
+
+    ``alone`` counts the shingles that no other candidate has.
+    """
+    counts = few.groupBy("id").agg(F.sum("times").alias("rare"), F.sum(F.when(F.col("documents") == 1, F.col("times"))).alias("alone"))
+    return (
+        sizes.join(counts, "id", "left")
+        .fillna(0, ["rare", "alone"])
+        .withColumn("most", _most(F.col("rare")))
         .where(f"100 * most >= {SIMILAR_PERCENT} * n")
+        .select("id", "n", "most", "alone")
     )
-    return open_lists.join(limits, "id").select("value", "id", "component", "n", "most", "alone", "sketch")
+
+
+def _rare_pairs(few: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs in different components that share a rare shingle and could be similar.
+
+    A pair is sought at the rarest shingle that it shares. Neither document then has any of the other's still rarer ones.
+    """
+    rarer = Window.partitionBy("id").orderBy("documents", "value").rowsBetween(Window.unboundedPreceding, -1)
+    shared = (
+        few.withColumn("before", F.coalesce(F.sum("times").over(rarer), F.lit(0)))
+        .where("documents > 1")
+        .join(sizes.select("id", "n", "rows"), "id")
+        .withColumn("most", _most(F.col("before")))
+        .where(f"100 * most >= {SIMILAR_PERCENT} * n")
+        .select("value", "id", "component", "n", "most")
+        .checkpoint()
+    )
+    left = shared.select("value", *(F.col(c).alias(f"{c}_a") for c in shared.columns[1:]))
+    right = shared.select("value", *(F.col(c).alias(f"{c}_b") for c in shared.columns[1:]))
+    close = F.expr("id_a < id_b and component_a <> component_b and n_a <= most_b and n_b <= most_a")
+    return left.join(right, (left["value"] == right["value"]) & close).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def _pairs_still_apart(side: DataFrame) -> DataFrame:
-    """Pairs of one list in different components that could still be similar."""
-    mixed = side.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    side = side.join(mixed.select("value"), "value").select("value", "id", "component", "n", "most", "sketch").checkpoint()
-    left = side.select("value", *(F.col(c).alias(f"{c}_a") for c in side.columns[1:]))
+    """Pairs of one list in different components that could be similar without a rare shingle in both.
+
+    One of the two is always outside the list's largest component, so only those documents look for partners.
+    """
+    lists = (
+        side.groupBy("value", "component")
+        .agg(F.count("*").alias("members"), F.min("n").alias("n"))
+        .groupBy("value")
+        .agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.min("n").alias("smallest"), F.count("*").alias("components"))
+        .where("components > 1")
+    )
+    side = side.join(lists, "value").where("most >= smallest").select("value", "id", "component", "n", "most", "largest").checkpoint()
+    left = side.where("component <> largest").select("value", *(F.col(c).alias(f"{c}_a") for c in side.columns[1:]))
     right = side.select("value", *(F.col(c).alias(f"{c}_b") for c in side.columns[1:]))
     close = F.expr(
-        "id_a < id_b and component_a <> component_b and n_a <= most_b and n_b <= most_a"
-        f" and {_estimate('sketch_a', 'sketch_b')} >= {SHARED_AT_LEAST}"
+        "component_a <> component_b and n_a <= most_b and n_b <= most_a and (id_a < id_b or component_b = largest_b)"
     )
     joined = left.join(right, (left["value"] == right["value"]) & close)
-    return joined.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    return joined.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
 
 
 def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,15 @@ def test_families_of_near_copies(spark):
     check(spark, rows)
 
 
+def test_large_group_with_outliers(spark):
+    """More near copies than a rare shingle may have, many of them similar to none, and a second version with its own copies."""
+    base = made_up_words(3, 150)
+    second = edited(base, 4, 6)
+    rows = [(i, " ".join(edited(second if i % 3 == 0 else base, 100 + i, i % 12)[i % 7 :])) for i in range(400)]
+    random.Random(6).shuffle(rows)
+    check(spark, rows)
+
+
 def test_odd_rows(spark):
     long_text = " ".join(made_up_words(1, 30_000))
     rows = [
