@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20  # documents are hashed in groups of about this many bytes, which bounds memory
+CHUNK_BYTES = 1 << 18  # documents are hashed in groups of about this many bytes, which bounds memory
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
