@@ -52,6 +52,11 @@ def contains_any(c: Column | str, words: list[str] | tuple[str, ...]) -> Column:
     return out
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's values in ``columns``: equal for equal rows, nulls and list order included."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def word_set(c: Column | str) -> Column:
     """Distinct non-empty pieces of the text split on white space."""
     parts = F.split(_col(c), WHITESPACE_CLASS + "+")

@@ -16,6 +16,22 @@ from pyspark.sql import functions as F
 from fitforge.session import ensure_checkpoint_dir
 
 
+TOTAL_BLOCK = 10_000
+
+
+def with_running_total(df: DataFrame, value: str, name: str, seq: str = "seq") -> DataFrame:
+    """``df`` with the sum of ``value`` over all rows up to each one, by the gapless number ``seq``.
+
+    Rows are summed in blocks; only one row per ``TOTAL_BLOCK`` rows meets in a single task.
+    """
+    blocked = df.withColumn("_block", F.floor(F.col(seq) / TOTAL_BLOCK))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocked.groupBy("_block").agg(F.sum(value).alias("_sum")).select(
+        "_block", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy("_block").orderBy(seq))
+    return blocked.join(offsets, "_block").withColumn(name, within + F.col("_before")).drop("_block", "_before")
+
+
 def with_sequence_index(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
     """``df`` with ``name`` numbering its rows 0, 1, 2, ... in ``order``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitforge.context import RunContext
-from fitforge.functions.text import clean_text
+from fitforge.functions.text import clean_text, row_digest
 from fitforge.functions.timestamps import parse_scrape_time, scrape_time_format
 from fitforge.operators.combine import merge_single_rows
 from fitforge.operators.ordering import with_sequence_index
@@ -78,10 +78,9 @@ def exercise_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exercise_payload_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id: landed records, files, distinct payload versions, first/last seen."""
     t = Tables(spark, tables_dir)
-    feed = select_as(t.exercise_feed, FEED_COLUMNS).where(F.col("id").isNotNull()).dropDuplicates(["file_id", "pos"])
-    files = distinct_files(t.landed_files).select("file_id", "modified_at")
-    payload = F.struct(*[F.col(c) for c in RECORD_COLUMNS])
-    rows = feed.select("id", "file_id", payload.alias("payload")).join(files, "file_id", "left")
+    feed = t.exercise_feed.where(F.col("id").isNotNull())
+    rows = feed.select("id", "file_id", "pos", row_digest(RECORD_COLUMNS).alias("payload")).dropDuplicates(["file_id", "pos"])
+    rows = rows.join(distinct_files(t.landed_files).select("file_id", "modified_at"), "file_id", "left")
     return rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("file_id").alias("files"),
@@ -180,7 +179,7 @@ def late_snapshot_detection(spark: SparkSession, tables_dir: str, max_lag_hours:
 SNAPSHOT_DOMAINS = (("body_parts", "primaryMuscles"), ("equipment", "equipment"), ("targets", "category"))
 
 
-def _domain_values(feed: DataFrame) -> DataFrame:
+def domain_values(feed: DataFrame) -> DataFrame:
     """Distinct (file_id, domain, value) of raw records; empty and null values left out."""
     parts = []
     for domain, field in SNAPSHOT_DOMAINS:
@@ -206,7 +205,7 @@ def exercise_catalog_domains_drift(spark: SparkSession, tables_dir: str) -> Data
         .select("file_id", "seq")
     prev = seq.select("file_id", (F.col("seq") + 1).alias("seq")).withColumnRenamed("file_id", "prev_file_id")
     pairs = seq.join(prev, "seq", "left").select("file_id", "prev_file_id")
-    values = _domain_values(t.exercise_feed.join(files.select("file_id"), "file_id"))
+    values = domain_values(t.exercise_feed.join(files.select("file_id"), "file_id"))
     keys = ["domain", "value"]
     cur = values.join(pairs, "file_id")
     appeared = cur.join(values.withColumnRenamed("file_id", "prev_file_id"), ["prev_file_id", *keys], "left_anti") \

@@ -145,7 +145,41 @@ LEFT JOIN (SELECT DISTINCT file_id, pos FROM by_name) n USING (file_id, pos)
 WHERE n.file_id IS NULL
 """
 
-_WS_CLASS = "'[' || " + _WS + " || ']+'"
+# (file_id, id) of the catalog that each file gives alone.
+FILE_BATCHES_SQL = f"""
+WITH by_id AS (
+  SELECT DISTINCT file_id, pos, id, name FROM ({CLEANED_EXERCISES_SQL}) c
+  QUALIFY row_number() OVER (PARTITION BY file_id, id ORDER BY pos) = 1
+)
+SELECT file_id, id FROM by_id QUALIFY row_number() OVER (PARTITION BY file_id, name ORDER BY pos) = 1
+"""
+
+_DOMAIN = "SELECT coalesce(list_sort(list(DISTINCT v)), []) FROM ({}) d WHERE v <> ''"
+
+FILE_DOCUMENTS_SQL = f"""
+WITH files AS (SELECT file_id FROM exercise_snapshots UNION SELECT file_id FROM exercise_feed),
+n AS (SELECT file_id, count(DISTINCT pos) AS total,
+        count(DISTINCT pos) FILTER (WHERE id IS NOT NULL AND name IS NOT NULL) AS valid FROM exercise_feed GROUP BY file_id),
+b AS (SELECT file_id, count(*) AS kept FROM ({FILE_BATCHES_SQL}) x GROUP BY file_id),
+m AS (SELECT file_id, list_sort(list(DISTINCT v)) AS vs
+      FROM (SELECT file_id, unnest(primaryMuscles) AS v FROM exercise_feed) u WHERE v <> '' GROUP BY file_id),
+d AS (SELECT file_id, list_sort(list(DISTINCT equipment) FILTER (WHERE equipment <> '')) AS equipment,
+        list_sort(list(DISTINCT category) FILTER (WHERE category <> '')) AS targets FROM exercise_feed GROUP BY file_id)
+SELECT file_id, s.metadata.source AS source, s.metadata.url AS url, s.metadata.total_exercises AS total_exercises,
+  s.metadata.scraped_at AS scraped_at, coalesce(m.vs, []) AS body_parts, coalesce(d.equipment, []) AS equipment,
+  coalesce(d.targets, []) AS targets, coalesce(total, 0) AS total, coalesce(valid, 0) AS valid,
+  coalesce(total - valid, 0) AS invalid, coalesce(valid, 0) - coalesce(kept, 0) AS duplicates_removed, 5 AS fields_cleaned,
+  coalesce(kept, 0) AS total_processed_exercises
+FROM files LEFT JOIN exercise_snapshots s USING (file_id) LEFT JOIN n USING (file_id) LEFT JOIN b USING (file_id)
+  LEFT JOIN m USING (file_id) LEFT JOIN d USING (file_id)
+"""
+
+LIST_ELEMENTS_SQL = f"WITH c AS ({CATALOG_SQL})" + " UNION ALL ".join(
+    f" SELECT id, '{c}' AS list, CAST(i AS INTEGER) AS position, {c}[i] AS value "
+    f"FROM (SELECT id, {c}, unnest(range(1, len({c}) + 1)) AS i FROM c) {c}_elements"
+    for c in ("primaryMuscles", "secondaryMuscles", "instructions", "images"))
+
+_WS_CLASS ="'[' || " + _WS + " || ']+'"
 
 # Brute force over all catalog pairs (small test tables only).
 NEAR_DUPLICATE_NAMES_SQL = f"""

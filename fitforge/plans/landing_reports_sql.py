@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the landing-zone reports, used by the tests."""
 
 from fitforge.plans.member_profiles_sql import RANGE_PASS_SQL, TYPED_MEMBERS_SQL
+from fitforge.sources.exercises import RECORD_COLUMNS
+from fitforge.sources.members import MEMBER_COLUMNS
 
 _MATCHED = """
 WITH f AS (SELECT file_id, any_value(file_path) AS file_path, any_value(size_bytes) AS size_bytes,
@@ -50,7 +52,22 @@ SELECT u.file_id, kind, f.file_path, CAST(rows AS BIGINT) AS rows, CAST(distinct
 FROM u LEFT JOIN f USING (file_id)
 """
 
-DAILY_ARRIVALS_SQL = _MATCHED + """
+def _row(columns) -> str:
+    return "CAST(to_json({" + ", ".join(f"'{c}': {c}" for c in columns) + "}) AS VARCHAR)"
+
+
+RELANDED_SQL = f"""
+WITH r AS (SELECT file_id, 'exercises' AS kind, {_row(('pos', *RECORD_COLUMNS))} AS line FROM exercise_feed
+  UNION ALL SELECT file_id, 'members', {_row(('line_no', *MEMBER_COLUMNS))} FROM member_rows),
+c AS (SELECT file_id, kind, list_sort(list(DISTINCT line)) AS content FROM r GROUP BY file_id, kind),
+f AS (SELECT DISTINCT file_id, file_path, modified_at FROM landed_files),
+o AS (SELECT file_id, kind, len(content) AS records, first_value(file_id) OVER (
+        PARTITION BY kind, content ORDER BY file_path IS NULL, modified_at, file_path, file_id) AS original_file_id
+      FROM c LEFT JOIN f USING (file_id))
+SELECT *, CASE WHEN file_id = original_file_id THEN 'new' ELSE 'repeat' END AS status FROM o
+"""
+
+DAILY_ARRIVALS_SQL =_MATCHED + """
 SELECT CAST(modified_at AS DATE) AS day, dataset_id, CAST(count(*) AS BIGINT) AS files,
   CAST(sum(size_bytes) AS BIGINT) AS bytes
 FROM m GROUP BY ALL

@@ -92,7 +92,18 @@ QUALIFY row_number() OVER (PARTITION BY age, gender, weight_kg, height_m
                            ORDER BY (_p IS NOT NULL) DESC, _m DESC, _p DESC, file_id DESC, line_no DESC) = 1
 """
 
-RUN_STATS_SQL = f"""
+PROGRESSION_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM ({ENRICHED_MEMBERS_SQL}) x WHERE fitness_score IS NOT NULL),
+o AS (SELECT e.*, row_number() OVER (ORDER BY file_path IS NOT NULL, modified_at, file_path, file_id, line_no) AS place
+      FROM e LEFT JOIN ({_FILES}) f USING (file_id)),
+p AS (SELECT age_group, gender, arg_max(fitness_score, place) - arg_min(fitness_score, place) AS change
+      FROM o GROUP BY age, gender, weight_kg, height_m, age_group HAVING count(*) > 1)
+SELECT age_group, gender, count(*) AS members, count(*) FILTER (WHERE change > 0) AS progressed,
+  count(*) FILTER (WHERE change > 0) / count(*) AS progression_rate, avg(change) AS avg_change
+FROM p GROUP BY age_group, gender
+"""
+
+RUN_STATS_SQL =f"""
 WITH r AS (SELECT DISTINCT file_id, line_no, {RANGE_PASS_SQL} AS ok FROM ({TYPED_MEMBERS_SQL}) t),
 c AS (SELECT count(*) AS n FROM ({PROFILES_SQL}) x)
 SELECT CAST(count(*) AS BIGINT) AS total, CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS valid,

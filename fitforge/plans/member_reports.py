@@ -15,8 +15,8 @@ from fitforge.functions.numbers import bucketize, is_missing, null_if_missing, p
 from fitforge.operators.schema import select_as
 from fitforge.plans import member_rules as R
 from fitforge.plans.member_profiles import (
-    IDENT, TYPED_COLUMNS, enriched_rows, member_profiles_history, member_text_recode,
-    member_validate,
+    IDENT, ORDER, TYPED_COLUMNS, enriched_rows, member_profiles_history, member_text_recode,
+    member_validate, with_source_order,
 )
 from fitforge.sources.landing import distinct_files
 from fitforge.sources.members import MEASURES, MEMBER_COLUMNS
@@ -98,6 +98,24 @@ def member_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("modified_at").alias("first_seen"), F.max("modified_at").alias("last_seen"))
 
 
+def member_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per age group and gender: returning members, how many raised their fitness score, and the mean change.
+
+    A member's first and last sessions are compared, in the order in which the files landed.
+    """
+    t = Tables(spark, tables_dir)
+    rows = enriched_rows(t.member_rows).where(F.col("fitness_score").isNotNull())
+    rows = with_source_order(rows.select(*IDENT, *R.PERSON, "age_group", "fitness_score"), t.landed_files, listed_first=False)
+    members = rows.groupBy(*R.PERSON, "age_group").agg(
+        F.min(ORDER).alias("first"), F.max(ORDER).alias("last"),
+        (F.max_by("fitness_score", ORDER) - F.min_by("fitness_score", ORDER)).alias("change"))
+    # a repeated row has the same place in the order, so it is no second session
+    returning = members.where(F.col("first") < F.col("last"))
+    return returning.groupBy("age_group", "gender").agg(
+        F.count(F.lit(1)).alias("members"), F.count_if(F.col("change") > 0).alias("progressed"),
+        F.avg((F.col("change") > 0).cast("double")).alias("progression_rate"), F.avg("change").alias("avg_change"))
+
+
 def member_bmi_consistency(spark: SparkSession, tables_dir: str, t: float = 0.5) -> DataFrame:
     """Validated rows whose reported BMI differs from weight / height^2 by more than ``t``."""
     rows = member_validate(spark, tables_dir).dropDuplicates(IDENT)

@@ -40,6 +40,9 @@ CASES = [
     (LR.file_quality_report, LRQ.FILE_QUALITY_SQL),
     (AE.daily_active_users, AEQ.DAILY_ACTIVE_USERS_SQL),
     (AE.signup_purchase_conversion, AEQ.CONVERSION_SQL),
+    (AE.user_retention_cohorts, AEQ.RETENTION_SQL),
+    (LR.relanded_file_detection, LRQ.RELANDED_SQL),
+    (MR.member_progression, MPQ.PROGRESSION_SQL),
 ]
 
 
