@@ -154,8 +154,6 @@ WITH by_id AS (
 SELECT file_id, id FROM by_id QUALIFY row_number() OVER (PARTITION BY file_id, name ORDER BY pos) = 1
 """
 
-_DOMAIN = "SELECT coalesce(list_sort(list(DISTINCT v)), []) FROM ({}) d WHERE v <> ''"
-
 FILE_DOCUMENTS_SQL = f"""
 WITH files AS (SELECT file_id FROM exercise_snapshots UNION SELECT file_id FROM exercise_feed),
 n AS (SELECT file_id, count(DISTINCT pos) AS total,
