@@ -24,7 +24,8 @@ def benchmark_passages(
 ) -> DataFrame:
     """(doc_id, item_id, start_word, n_words, similarity): windows of documents that repeat an item.
 
-    Words are compared in lower case. A window has as many words as the item; similarity is the number of
+    Words are compared in lower case. A window has as many words as the item, or is the whole document if that is
+    shorter, so passages cut off at an edge of a document are found too; similarity is the number of
     common shingles over that of all, each counted as often as it occurs. It is at least 0.75. Items of fewer
     than five words match nothing. Null and empty texts and rows without an id give no row; rows that share an id are searched
     each. A passage that repeats gives a row per place.
@@ -41,17 +42,17 @@ def benchmark_passages(
     windows = (
         anchors.join(spark.read.parquet(f"{folder}/places"), "shingle")
         .select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "n_words")
-        .where("start >= 0")
         .distinct()
     )
     windows.write.parquet(f"{folder}/windows")
     found = spark.read.parquet(f"{folder}/windows")
     by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("windows"))
+    # a window that would reach past an edge moves inside; slice() ends with the document
+    inside = "transform(windows, w -> struct(greatest(0, least(w.start, size(words) - w.n_words)) AS start, w.n_words AS n_words))"
     cut = (
         texts.join(by_document, "doc_id")
         .select("doc_id", _words(F.col("text")).alias("words"), "windows")
-        .select("doc_id", "words", F.explode("windows").alias("w"))
-        .where("w.start + w.n_words <= size(words)")
+        .select("doc_id", "words", F.explode(F.array_distinct(F.expr(inside))).alias("w"))
         .select("doc_id", F.col("w.start").alias("start_word"), F.col("w.n_words").alias("n_words"), F.expr("slice(words, w.start + 1, w.n_words)").alias("window"))
         .withColumn("print", _fingerprint("window"))
     )
@@ -66,7 +67,7 @@ def benchmark_passages(
         .dropDuplicates(["doc_id", "item_id", "start_word", "window"])
     )
     return (
-        candidates.select("doc_id", "item_id", "start_word", "n_words", _shingles("window").alias("a"), _shingles("words").alias("b"))
+        candidates.select("doc_id", "item_id", "start_word", F.size("window").alias("n_words"), _shingles("window").alias("a"), _shingles("words").alias("b"))
         .withColumn("common", F.expr("aggregate(array_distinct(a), 0, (n, s) -> n + least(size(filter(a, x -> x = s)), size(filter(b, x -> x = s))))"))
         .withColumn("similarity", F.col("common") / (F.size("a") + F.size("b") - F.col("common")))
         .where(F.col("similarity") >= SIMILAR)

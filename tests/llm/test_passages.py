@@ -63,3 +63,28 @@ def test_benchmark_passages(spark):
     assert found.keys() == {(i, i, 50) for i in range(10)} | {(20, 9, 0)}
     assert 0.75 <= found[20, 9, 0] < 1 == found[3, 3, 50]
     assert benchmark_passages(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).count() == 0
+
+
+def test_benchmark_passages_cut_at_the_edges(spark):
+    item, long = made_up_words(1, 50), made_up_words(2, 60)
+    texts = {
+        0: made_up_words(10, 60) + item[:-1],
+        1: item[1:] + made_up_words(11, 60),
+        2: made_up_words(12, 60) + item[:-5],
+        3: item[5:] + made_up_words(13, 60),
+        4: item[:-1],
+        5: item[3:-3],
+        6: made_up_words(14, 60) + item[:-20],
+        7: item[:20],
+    }
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long))], "item_id long, text string")
+    found = {r.doc_id: (r.item_id, r.start_word, r.n_words, round(r.similarity, 3)) for r in benchmark_passages(docs, items).collect()}
+    assert found == {
+        0: (1, 59, 50, 0.957),
+        1: (1, 0, 50, 0.957),
+        2: (1, 55, 50, 0.804),
+        3: (1, 0, 50, 0.804),
+        4: (1, 0, 49, 0.978),
+        5: (1, 0, 44, 0.87),
+    }
