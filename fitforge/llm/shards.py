@@ -1,7 +1,7 @@
 """Shards of equal row counts that keep linked documents together, by balanced label propagation.
 
 Every document starts in a shard of its own accord. Round by round, linked documents then move towards the
-shards that hold most of their neighbours, as far as the quota of each shard allows. At the end
+shards that hold most of their neighbours, as far as the quota of each shard allows, until none moves. At the end
 unlinked documents fill the shards up to counts at most one apart.
 """
 
@@ -14,7 +14,7 @@ from fitforge.operators.ordering import with_sequence_index
 from fitforge.session import ensure_checkpoint_dir
 
 SHARDS = 40
-ROUNDS = 5
+ROUNDS = 50  # ends earlier once no document moves; shards without any free room could trade places for much longer
 ROW_BYTES = 16  # stored per document besides its text
 LINK = ["text_hash", "text_crc32", "size"]
 
@@ -40,7 +40,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
     linked = rows.join(rows.groupBy(*LINK).count().where("count > 1").drop("count"), LINK)
     linked = linked.select("row", *LINK, (F.col("row") % shards).cast("int").alias("shard")).checkpoint()
     for round_no in range(ROUNDS):
-        linked = _propagate(linked, quota, round_no).checkpoint()
+        linked = _propagate(linked, quota, shards, round_no).checkpoint()
         if linked.where("moved").isEmpty():
             break
     placed = rows.join(linked.select("row", F.col("shard").alias("home")), "row", "left").select(
@@ -56,36 +56,50 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _propagate(linked: DataFrame, quota: float, round_no: int) -> DataFrame:
+def _propagate(linked: DataFrame, quota: float, shards: int, round_no: int) -> DataFrame:
     """One round: every document outside its group's strongest shards asks to move to one of them.
 
-    A group's neighbours are counted per shard, so no pair of documents is ever formed. A shard with less
-    room than requests grants the same share of them everywhere, chosen by hash.
+    A small group prefers shards with room for the rest of it. If it holds none, it asks as a whole for one of the emptiest
+    shards. A group's neighbours are counted per shard, so no pair of documents is ever formed. Requests between two shards
+    are granted in equal numbers both ways. A shard with less room than further requests grants the same share of them
+    everywhere, chosen by hash.
     """
-    votes = linked.groupBy(*LINK, "shard").agg(F.count("*").alias("votes"))
-    by_votes = Window.partitionBy(*LINK).orderBy(F.desc("votes"), "shard")  # at most one row per shard
+    held = dict(linked.groupBy("shard").count().collect())  # one row per shard
+    free = [max(quota - held.get(shard, 0), 0.0) for shard in range(shards)]
+    room = F.lit(free)
+    emptiest = F.lit(sorted(range(shards), key=lambda shard: -free[shard])[: max(shards // 4, 1)])
+    group = Window.partitionBy(*LINK)  # at most one row per shard
+    votes = linked.groupBy(*LINK, "shard").agg(F.count("*").alias("votes")).withColumn("members", F.sum("votes").over(group))
+    votes = votes.withColumn("fits", (F.col("members") <= quota) & (room[F.col("shard")] >= F.col("members") - F.col("votes")))
+    other = emptiest[F.pmod(F.xxhash64(*LINK, F.lit(round_no)), F.size(emptiest)).cast("int")]
     # a group that fills whole shards gets one more, for other groups hold places there too
-    ranked = votes.withColumn("members", F.sum("votes").over(Window.partitionBy(*LINK))).select(
+    ranked = votes.select(
         *LINK,
         "shard",
-        F.row_number().over(by_votes).alias("place"),
+        F.row_number().over(group.orderBy(F.desc("fits"), F.desc("votes"), F.xxhash64(*LINK, "shard"), "shard")).alias("place"),
         F.expr(f"if(members <= {quota}D, 1, ceil(members / {max(quota, 1.0)}D) + 1)").alias("homes"),
+        F.when((F.col("members") <= quota) & ~F.max("fits").over(group) & (room[other] >= F.col("members")), other).alias("other"),
     )
     homes = ranked.where("place <= homes").groupBy(*LINK).agg(F.array_sort(F.collect_list(F.struct("place", "shard"))).alias("targets"))
-    wishes = ranked.join(homes, LINK).select(*LINK, "shard", (F.col("place") <= F.col("homes")).alias("home"), "targets.shard")
-    wishes = wishes.toDF(*LINK, "shard", "home", "targets")
+    wishes = ranked.join(homes, LINK).select(
+        *LINK,
+        "shard",
+        F.expr("place <= homes and other is null").alias("home"),
+        F.expr("if(other is null, targets.shard, array(other))").alias("targets"),
+    )
     draw = F.xxhash64("row", F.lit(round_no))
     asking = linked.drop("moved").join(wishes, [*LINK, "shard"]).select(
         "row", *LINK, "shard", F.when(~F.col("home"), F.expr("targets[pmod(row, size(targets))]")).alias("wish")
     )
-    load = linked.groupBy("shard").agg(F.count("*").alias("load")).withColumnRenamed("shard", "wish")
-    asked = asking.where("wish is not null").groupBy("wish").agg(F.count("*").alias("asked"))
-    share = asked.join(load, "wish", "left").select(
-        "wish", ((F.lit(quota) - F.coalesce("load", F.lit(0))) / F.col("asked")).alias("share")
-    )
+    asked = asking.where("wish is not null").groupBy("shard", "wish").agg(F.count("*").alias("asked"))
+    back = asked.select(F.col("wish").alias("shard"), F.col("shard").alias("wish"), F.col("asked").alias("back"))
+    traded = asked.join(back, ["shard", "wish"], "left").withColumn("traded", F.least("asked", F.coalesce("back", F.lit(0))))
+    rest = F.col("asked") - F.col("traded")
+    entering = F.least(F.lit(1.0), room[F.col("wish")] / F.greatest(F.sum(rest).over(Window.partitionBy("wish")), F.lit(1)))
+    share = traded.select("shard", "wish", ((F.col("traded") + rest * entering) / F.col("asked")).alias("share"))
     granted = F.coalesce(F.pmod(draw, F.lit(1_000_000)) < F.col("share") * 1_000_000, F.lit(False))
-    # ``share`` has one row per shard
-    return asking.join(F.broadcast(share), "wish", "left").select(
+    # ``share`` has at most one row per pair of shards
+    return asking.join(F.broadcast(share), ["shard", "wish"], "left").select(
         "row", *LINK, F.when(granted, F.col("wish")).otherwise(F.col("shard")).alias("shard"), granted.alias("moved")
     )
 

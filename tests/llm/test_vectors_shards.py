@@ -40,3 +40,14 @@ def test_shards_are_even_and_keep_copies_together(spark):
     apart = [len({r.shard for r in out if r.doc_id in range(2000 + i, 2003 + i)}) for i in range(0, 60, 3)]
     assert apart.count(1) >= 18 and len({r.shard for r in out if 1000 <= (r.doc_id or 0) < 1150}) <= 6
     assert shard_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_small_groups_stay_together_beside_a_hot_text(spark):
+    rows = [(i, "hot") for i in range(1600)] + [(10_000 + i, f"text {i // 5}") for i in range(1500)] + [(20_000 + i, f"own {i}") for i in range(1900)]
+    homes, sizes = {}, Counter()
+    for r in shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=40).collect():
+        sizes[r.shard] += 1
+        if 10_000 <= r.doc_id < 20_000:
+            homes.setdefault((r.doc_id - 10_000) // 5, set()).add(r.shard)
+    assert set(sizes.values()) == {125}
+    assert len(homes) == 300 and sum(len(shards) > 1 for shards in homes.values()) <= 15
