@@ -3,7 +3,7 @@
 An agenda holds all adjacent symbol pairs that form a piece, best score first and leftmost among
 equals. The top pair is merged until none is left; characters without a piece fall back to their
 bytes. Texts are cut where no piece of the vocabulary reaches across, and each distinct span is
-encoded once. ``encode_documents`` checks every batch against the sentencepiece library.
+encoded once. Every batch is checked against the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
 
 
 def token_ids(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, ids, decoded) for every row, without the library's own encoding to compare with."""
+    """(doc_id, n_tokens, ids, decoded) for every row. Ids that differ from the library's raise an error."""
     columns = "n_tokens long, ids array<int>, decoded string"
     return _over_texts(docs, model_file or default_model(), "doc_id", "text", columns, lambda ids, decoded: (len(ids), ids, decoded))
 
@@ -46,7 +46,10 @@ def default_model() -> str:
 
 
 def document_piece_digests(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
-    """Token count and digests of ids and decoded text for the whole ``documents`` table."""
+    """Token count and digests of ids and decoded text for the whole ``documents`` table.
+
+    Ids that differ from the library's raise an error.
+    """
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -192,9 +195,12 @@ class PieceEncoder:
         return found
 
 
-def _over_texts(docs: DataFrame, model_file: str, id_col: str, text_col: str, columns: str, result, compare: bool = False) -> DataFrame:
-    """``result`` turns the ids and the decoded text of a document into ``columns``."""
-    columns += ", matches_library boolean" if compare else ""
+def _over_texts(docs: DataFrame, model_file: str, id_col: str, text_col: str, columns: str, result, report: bool = False) -> DataFrame:
+    """``result`` turns the ids and the decoded text of a document into ``columns``.
+
+    All ids are compared with the library's. A difference is reported in a column of its own or raises an error.
+    """
+    columns += ", matches_library boolean" if report else ""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
@@ -214,9 +220,12 @@ def _over_texts(docs: DataFrame, model_file: str, id_col: str, text_col: str, co
                 found = found.tolist()
                 ids = [found[a:b] for a, b in zip(ends[:-1], ends[1:])]
                 digested = [result(x, library.decode(x) if x else "") for x in ids]
-                if compare:
-                    expected = library.encode(texts[first : first + len(ids)].to_pylist(), num_threads=1)
+                expected = library.encode(texts[first : first + len(ids)].to_pylist(), num_threads=1)
+                if report:
                     digested = [(*row, x == y) for row, x, y in zip(digested, ids, expected)]
+                elif ids != expected:
+                    wrong = next(i for i, (x, y) in enumerate(zip(ids, expected)) if x != y)
+                    raise ValueError(f"the ids of document {names[first + wrong]} differ from those of the sentencepiece library")
                 results += digested
             fields = pa.schema([pa.field("doc_id", pa.int64()), *_arrow_fields(columns)])
             values = list(zip(*results)) or [[]] * (len(fields) - 1)

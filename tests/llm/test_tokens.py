@@ -1,5 +1,6 @@
 """Token files and piece encoding against the tokenizer libraries, on every kind of white space and symbol."""
 
+import io
 import os
 import random
 import zlib
@@ -66,3 +67,19 @@ def test_pieces_match_the_library(spark, texts):
         assert row.matches_library and row.ids == ids
         assert row.decoded == (library.decode(ids) if ids else "")
     assert pieces.token_ids(docs.limit(0)).count() == 0
+
+
+def test_ids_that_differ_from_the_library_raise_an_error(spark, tmp_path):
+    # this made-up vocabulary folds case, which only the library does
+    model, words = io.BytesIO(), ["one two three four", "five six seven eight"] * 20
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(words), model_writer=model, model_type="bpe", vocab_size=290, byte_fallback=True, normalization_rule_name="nmt_nfkc_cf"
+    )
+    file = tmp_path / "folding.model"
+    file.write_bytes(model.getvalue())
+    docs = spark.createDataFrame([(1, "one two"), (2, "ONE two")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert pieces.token_ids(docs.where("doc_id = 1"), str(file)).count() == 1
+    for encoded in (pieces.token_ids(docs, str(file)), pieces.document_piece_digests(spark, str(tmp_path), str(file))):
+        with pytest.raises(Exception, match="document 2 differ"):
+            encoded.collect()
