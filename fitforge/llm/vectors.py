@@ -18,7 +18,7 @@ from fitforge.session import ensure_checkpoint_dir
 SIMILAR = 0.93
 TREES = 6
 LEAF = 1000  # largest number of vectors that a leaf compares
-DEPTH = 40  # each split leaves at most 0.6 of a node on one side, so this suffices for any table
+DEPTH = 40  # each split leaves at most 0.6 of a node on one side, unless very many vectors have one direction
 SPILL = 0.05  # largest distance from a split at which a vector goes to both sides
 BLOCK = 1500  # vectors of a component that one task compares with as many others
 COPY = ["label", "hash_a", "hash_b"]
@@ -91,7 +91,8 @@ def _leaves(nodes: DataFrame) -> DataFrame:
     """(cell, node, v): the vectors in the leaves of all trees.
 
     All nodes of one depth are split at once. Medians come from an aggregation, so a label that holds most
-    rows needs no task of its own. The overlap ends where a side would take over 0.6 of the node.
+    rows needs no task of its own. The overlap ends where a side would take over 0.6 of the node. Vectors of one direction
+    are never split apart; what is left after the last split is compared in blocks.
     """
     keyed = nodes.select("node", "v", F.xxhash64("label", F.size("v")).alias("label_hash"))
     open_ = keyed.mapInArrow(_project, "node long, label_hash long, tree int, places array<float>")
@@ -109,9 +110,19 @@ def _leaves(nodes: DataFrame) -> DataFrame:
         open_ = split.checkpoint()
         if open_.isEmpty():
             break
+    else:
+        leaves = leaves.unionByName(_paired_blocks(open_))
     return leaves.join(nodes.select("node", "v"), "node")
 
 
+def _paired_blocks(cells: DataFrame) -> DataFrame:
+    """(cell, node): a leaf for every two blocks of a cell, so that all its vectors meet."""
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") * 2 / LEAF).cast("int").alias("blocks"))
+    placed = cells.join(sizes, "cell").withColumn("block", F.expr("pmod(xxhash64(node, 1), blocks)").cast("int"))
+    pairs = placed.select("cell", "node", "block", "blocks", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+    return pairs.where("block <> other or blocks = 1").select(F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "node")
+
+
 def _leaf_links(leaf: pa.Table) -> pa.Table:
     """Every vector of a leaf with the first one that it reaches over links."""
     names, units = leaf.column("node").to_numpy(), _unit(leaf.column("v"))

@@ -30,6 +30,15 @@ def test_links_of_vectors(spark, monkeypatch):
     assert vectors.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_links_of_many_vectors_of_one_direction(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF", 100)
+    monkeypatch.setattr(vectors, "DEPTH", 3)  # no number of splits parts them
+    rows = [(i, [0.0, i + 1.0, 0.0], 0) for i in range(450)] + [(1000, [1.0, 0.0, 0.0], 0)]
+    out = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.component_id, r.n_links) for r in out if r.vec_id < 1000} == {(0, 449)}
+    assert [(r.component_id, r.n_links) for r in out if r.vec_id == 1000] == [(1000, 0)]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, f"text {i}") for i in range(300)] + [(1000 + i, "hot") for i in range(150)] + [(2000 + i, f"pair {i // 3}") for i in range(60)]
     rows += [(None, None), (None, ""), (7, "text 7"), (7, "text 7")]
