@@ -19,24 +19,29 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that a large share of their source repeats."""
-    cut = lines.drop_boilerplate(docs, F.col("source"), F.split("text", "\n"))
-    text = F.when(F.col("n_removed") > 0, F.array_join("kept_lines", "\n")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    """All documents, without the lines that a large share of their source repeats. Copies stay whole for the next stage."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    cut = lines.drop_boilerplate(rows, F.col("doc.source"), F.split("doc.text", "\n"), spare_copies=True)
+    text = F.array_join("kept_lines", "\n")
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*[F.when(F.col("n_removed") > 0, changed[c]).otherwise(F.col(f"doc.{c}")).alias(c) if c in changed else F.col(f"doc.{c}") for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id. Repeated rows count as copies."""
     kept = minhash.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
     left = docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
-    return left.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
+    whole = left.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("hash"))
+    return whole.dropDuplicates(["doc_id", "hash"]).select("row.*")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no item of the benchmark."""
     found = f"{work_dir(spark, 'leaks')}/documents"
-    leaks.benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct().write.parquet(found)
-    return docs.join(spark.read.parquet(found), "doc_id", "left_anti").select(docs.columns)
+    key = F.xxhash64("doc_id", "text")  # also names documents without an id
+    searched = docs.select(key.alias("key"), "text")
+    leaks.benchmark_passages(searched, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "key").select("doc_id").distinct().write.parquet(found)
+    return docs.join(spark.read.parquet(found).select(F.col("doc_id").alias("_key")), key == F.col("_key"), "left_anti").select(docs.columns)
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONGEST_BYTES = 20_000
+SAMPLE_BYTES = 64 << 20  # of all texts together
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -17,13 +17,19 @@ def fold(id_col: str, folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> pa.Table:
     """(text, label) of at most ``per_class`` documents of each class, in a fixed pseudo-random order.
 
-    ``docs`` has doc_id and text, ``labels`` has doc_id and a 0/1 label. Only ids are compared at first, so
-    the texts are read once, for the chosen ids. Documents of over ``LONGEST_BYTES`` bytes are left
-    out, which bounds the sample's memory; rows with a null id, label or text are too.
+    ``docs`` has doc_id and text, ``labels`` has doc_id and a 0/1 label. Only ids and sizes are compared at first, so
+    the texts are read once, for the chosen ids. The sample ends where its texts would take more than ``SAMPLE_BYTES``, which
+    bounds its memory whatever their lengths; rows with a null id, label or text are left out.
     """
     order = F.xxhash64("doc_id"), F.col("doc_id")
     ids = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = [r for value in (0, 1) for r in ids.where(F.col("label") == value).orderBy(*order).limit(per_class).collect()]
-    few = docs.sparkSession.createDataFrame([(r["doc_id"], int(r["label"])) for r in chosen], "doc_id long, label int")
-    texts = docs.where(F.octet_length("text") <= LONGEST_BYTES).join(F.broadcast(few), "doc_id")
-    return texts.dropDuplicates(["doc_id"]).orderBy(*order).select("text", "label").toArrow()
+    table = lambda rows: F.broadcast(docs.sparkSession.createDataFrame([(r["doc_id"], int(r["label"])) for r in rows], "doc_id long, label int"))
+    sizes = docs.where("text is not null").join(table(chosen), "doc_id").groupBy("doc_id").agg(F.first("label").alias("label"), F.max(F.octet_length("text")).alias("size"))
+    few, total = [], 0
+    for row in sizes.orderBy(*order).collect():
+        total += row["size"]
+        if total > SAMPLE_BYTES:
+            break
+        few.append(row)
+    return docs.join(table(few), "doc_id").where("text is not null").dropDuplicates(["doc_id"]).orderBy(*order).select("text", "label").toArrow()

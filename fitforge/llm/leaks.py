@@ -38,24 +38,16 @@ def benchmark_passages(
     # both small tables are stored, so that joins are planned by their true sizes
     places.write.parquet(f"{folder}/places")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("doc_id is not null")
-    anchors = texts.withColumn("words", _words(F.col("text"))).select("doc_id", F.posexplode(_shingles("words")).alias("at", "shingle"))
+    anchors = texts.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", "words", F.posexplode(_shingles("words")).alias("at", "shingle"))
+    # windows are cut where they are found, so no other part of a text is moved; one that would reach past an edge moves inside
+    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("words") - F.col("n_words")))
     windows = (
         anchors.join(spark.read.parquet(f"{folder}/places"), "shingle")
-        .select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "n_words")
+        .select("doc_id", start.alias("start_word"), "n_words", F.slice("words", start + 1, F.col("n_words")).alias("window"))
         .distinct()
     )
     windows.write.parquet(f"{folder}/windows")
-    found = spark.read.parquet(f"{folder}/windows")
-    by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("windows"))
-    # a window that would reach past an edge moves inside; slice() ends with the document
-    inside = "transform(windows, w -> struct(greatest(0, least(w.start, size(words) - w.n_words)) AS start, w.n_words AS n_words))"
-    cut = (
-        texts.join(by_document, "doc_id")
-        .select("doc_id", _words(F.col("text")).alias("words"), "windows")
-        .select("doc_id", "words", F.explode(F.array_distinct(F.expr(inside))).alias("w"))
-        .select("doc_id", F.col("w.start").alias("start_word"), F.col("w.n_words").alias("n_words"), F.expr("slice(words, w.start + 1, w.n_words)").alias("window"))
-        .withColumn("print", _fingerprint("window"))
-    )
+    cut = spark.read.parquet(f"{folder}/windows").withColumn("print", _fingerprint("window"))
     indexed = listed.withColumn("item_print", _fingerprint("words")).select(
         "item_id", "words", "item_print", F.size("words").alias("n_words"), F.posexplode(_blocks("item_print")).alias("block", "bits")
     )

@@ -12,31 +12,29 @@ from pyspark.sql import functions as F
 from fitforge.session import ensure_checkpoint_dir, work_dir
 
 BOILERPLATE_RATIO = 0.1
-LEAST_PAGES = 5  # a line on fewer pages of a site is no boilerplate, however small the site
+COLUMNS = ("kept_lines", "n_lines", "n_removed")
 
 
-def drop_boilerplate(
-    pages: DataFrame, site: Column, lines: Column, ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES
-) -> DataFrame:
-    """``pages`` with ``kept_lines``, ``n_lines`` and ``n_removed``.
+def drop_boilerplate(pages: DataFrame, site: Column, lines: Column, ratio: float = BOILERPLATE_RATIO, spare_copies: bool = False) -> DataFrame:
+    """``pages`` with ``kept_lines``, ``n_lines`` and ``n_removed``; columns of these names are replaced.
 
-    A line goes if it stands on at least ``least_pages`` pages of the site and on more than ``ratio`` of
-    them. A page counts once for each of its lines, blank lines are never counted or removed, and a page that consists of
-    such lines only is a copy rather than boilerplate and stays as it is. Pages without a site form one
-    site of their own. Null lines give null ``kept_lines`` and zero counts.
+    A line goes if more than ``ratio`` of the site's pages have it, and at least two do. A page counts once for each of its lines;
+    blank lines are never counted or removed. A page may lose all its lines, unless ``spare_copies`` is set: then a page that
+    consists of such lines only is taken for a copy of another and stays as it is, for a later search for duplicates. Pages
+    without a site form one site of their own. Null lines give null ``kept_lines`` and zero counts.
 
     A site has at most (lines per page / ratio) such lines, so they fit into one array per site.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
-    keyed = pages.select(F.struct(*pages.columns).alias("page"), F.coalesce(site, F.lit("")).alias("site"), lines.alias("lines"))
+    keyed = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in COLUMNS]).alias("page"), F.coalesce(site, F.lit("")).alias("site"), lines.alias("lines"))
     totals = keyed.groupBy("site").agg(F.count("*").alias("total"))
     distinct = F.array_distinct(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
     frequent = (
         keyed.select("site", F.explode(distinct).alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("on_pages"))
-        .where(F.col("on_pages") >= least_pages)
+        .where("on_pages > 1")
         .join(totals, "site")
         .where(F.col("on_pages") > ratio * F.col("total"))
         .groupBy("site")
@@ -48,7 +46,7 @@ def drop_boilerplate(
     judged = keyed.join(spark.read.parquet(folder), "site", "left").withColumn(
         "rest", F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(F.expr("filter(lines, x -> not array_contains(boilerplate, xxhash64(x)))"))
     )
-    kept = F.when(F.exists("rest", lambda x: F.trim(x) != ""), F.col("rest")).otherwise(F.col("lines"))
+    kept = F.when(F.exists("rest", lambda x: F.trim(x) != ""), F.col("rest")).otherwise(F.col("lines")) if spare_copies else F.col("rest")
     size = lambda column: F.greatest(F.coalesce(F.size(column), F.lit(0)), F.lit(0))
     return judged.withColumn("kept_lines", kept).select(
         "page.*", "kept_lines", size("lines").alias("n_lines"), (size("lines") - size("kept_lines")).alias("n_removed")

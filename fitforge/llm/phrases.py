@@ -20,6 +20,7 @@ from fitforge.session import ensure_checkpoint_dir, work_dir
 
 PARTITION_BYTES = 1 << 26  # of text per partition of phrases; its counters take a few times less memory
 BUFFER = 1 << 22  # phrases that a task gathers before it passes their counts on
+PARTS = 64  # in which the phrases of a language are ranked before its best ones are chosen
 FILTER_BITS = 1 << 28  # largest filter of surviving phrases, which every worker holds; phrases let through by mistake are counted too
 
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
@@ -61,7 +62,7 @@ def frequent_phrases(rows: DataFrame, size: int, least: int, longest: int) -> np
     # the masses of a partition come first, so its capacity is known before any of its counts arrives
     dealt = parts.repartition(partitions, "part").sortWithinPartitions("part", F.col("keys").isNotNull())
     found = np.zeros((partitions, bits // 8), np.uint8)
-    for row in dealt.mapInArrow(lambda batches: _merge_summaries(batches, least, bits), "part int, bits binary").toLocalIterator():
+    for row in dealt.mapInArrow(lambda batches: _merge_summaries(batches, least, bits), "part int, bits binary").collect():  # FILTER_BITS at most
         found[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return found
 
@@ -237,6 +238,9 @@ def _ranked(counts: DataFrame, longest: int, top: int) -> DataFrame:
         .groupBy("lang", "phrase", "a")
         .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = F.desc("cut.score"), F.desc("a"), "phrase"
+    # ranked in parts first, so that no task sorts all phrases of a language
+    parts = scored.withColumn("part", F.pmod(F.hash("phrase"), F.lit(PARTS)))
+    first = parts.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= top)
+    best = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

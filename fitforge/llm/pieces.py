@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -31,13 +32,13 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     Null and empty texts have no ids and decode to an empty text. Repeated rows and rows without an id
     are encoded like any other.
     """
-    return _over_texts(docs, model_file, id_col, text_col, "ids array<int>, decoded string", lambda ids, decoded: (ids, decoded), True)
+    return _over_texts(docs, model_file, id_col, text_col, "ids array<int>, decoded string", lambda ids, ends, decoded: (_lists(ids, ends), decoded), True)
 
 
 def token_ids(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded) for every row. Ids that differ from the library's raise an error."""
     columns = "n_tokens long, ids array<int>, decoded string"
-    return _over_texts(docs, model_file or default_model(), "doc_id", "text", columns, lambda ids, decoded: (len(ids), ids, decoded))
+    return _over_texts(docs, model_file or default_model(), "doc_id", "text", columns, lambda ids, ends, decoded: (np.diff(ends), _lists(ids, ends), decoded))
 
 
 def default_model() -> str:
@@ -50,10 +51,11 @@ def document_piece_digests(spark: SparkSession, tables_dir: str, model_file: str
 
     Ids that differ from the library's raise an error.
     """
-    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    sha = lambda texts: [hashlib.sha256(text).hexdigest() for text in texts]
     columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return _over_texts(docs, model_file or default_model(), "doc_id", "text", columns, lambda ids, decoded: (len(ids), sha(",".join(map(str, ids))), sha(decoded)))
+    digests = lambda ids, ends, decoded: (np.diff(ends), sha(_decimals(ids, ends)), sha(text.encode() for text in decoded))
+    return _over_texts(docs, model_file or default_model(), "doc_id", "text", columns, digests)
 
 
 class PieceEncoder:
@@ -196,9 +198,10 @@ class PieceEncoder:
 
 
 def _over_texts(docs: DataFrame, model_file: str, id_col: str, text_col: str, columns: str, result, report: bool = False) -> DataFrame:
-    """``result`` turns the ids and the decoded text of a document into ``columns``.
+    """``result`` turns the ids of a group of documents, their ends and the decoded texts into ``columns``.
 
-    All ids are compared with the library's. A difference is reported in a column of its own or raises an error.
+    All ids are compared with the library's. A difference is reported in a column of its own or raises an error. A
+    batch is answered in small groups of documents, so memory doesn't grow with it.
     """
     columns += ", matches_library boolean" if report else ""
 
@@ -208,33 +211,49 @@ def _over_texts(docs: DataFrame, model_file: str, id_col: str, text_col: str, co
         library = SentencePieceProcessor(model_file=model_file)
         own = PieceEncoder(library)
         memo = SpanMemo(own.encode_all)
+        schema = pa.schema([pa.field("doc_id", pa.int64()), *_arrow_fields(columns)])
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
             # the library puts a space before every text that is not empty
             spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
-            results, names = [], batch.column("doc_id")
             for first, offsets, data in text_chunks(spaced):
                 edges = edges_of(data, own.cuts(data), offsets)
                 found, before = memo.lookup(data, edges)
-                ends = before[np.searchsorted(edges, offsets)].tolist()
-                found = found.tolist()
-                ids = [found[a:b] for a, b in zip(ends[:-1], ends[1:])]
-                digested = [result(x, library.decode(x) if x else "") for x in ids]
+                ends = before[np.searchsorted(edges, offsets)]
+                names = batch.column("doc_id").slice(first, len(ends) - 1)
+                flat, bounds = found.tolist(), ends.tolist()
+                ids = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
                 expected = library.encode(texts[first : first + len(ids)].to_pylist(), num_threads=1)
-                if report:
-                    digested = [(*row, x == y) for row, x, y in zip(digested, ids, expected)]
-                elif ids != expected:
-                    wrong = next(i for i, (x, y) in enumerate(zip(ids, expected)) if x != y)
-                    raise ValueError(f"the ids of document {names[first + wrong]} differ from those of the sentencepiece library")
-                results += digested
-            fields = pa.schema([pa.field("doc_id", pa.int64()), *_arrow_fields(columns)])
-            values = list(zip(*results)) or [[]] * (len(fields) - 1)
-            yield pa.RecordBatch.from_arrays([names, *(pa.array(v, f.type) for v, f in zip(values, list(fields)[1:]))], schema=fields)
+                same = [x == y for x, y in zip(ids, expected)]
+                if not (report or all(same)):
+                    raise ValueError(f"the ids of document {names[same.index(False)]} differ from those of the sentencepiece library")
+                values = [*result(found, ends, library.decode(ids, num_threads=1)), *([same] if report else [])]
+                yield pa.RecordBatch.from_arrays([names, *(v if isinstance(v, pa.Array) else pa.array(v, f.type) for v, f in zip(values, list(schema)[1:]))], schema=schema)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, f"doc_id long, {columns}")
 
 
+def _lists(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
+
+
+@cache
+def _decimal_table(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The decimal text of every number below ``size``, each followed by a comma, and the lengths."""
+    texts = np.char.add(np.arange(size).astype("S"), b",")
+    return texts.view(np.uint8).reshape(size, -1), np.char.str_len(texts)
+
+
+def _decimals(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The ids of each document in decimal, joined by commas."""
+    texts, lengths = _decimal_table(1 << max(int(ids.max(initial=0)).bit_length(), 15))
+    rows, sizes = texts[ids], lengths[ids]
+    joined = rows[np.arange(rows.shape[1]) < sizes[:, None]].tobytes()
+    at = np.concatenate([[0], np.cumsum(sizes)])[ends].tolist()
+    return [joined[a : max(b - 1, a)] for a, b in zip(at[:-1], at[1:])]
+
+
 def _arrow_fields(columns: str) -> list[pa.Field]:
     kinds = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "array<int>": pa.list_(pa.int32())}
     return [pa.field(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))]

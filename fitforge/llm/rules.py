@@ -95,7 +95,10 @@ def proven_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str, risk: fl
     rows = counted.where("NOT base_failed").join(good, "doc_id").select("doc_id", F.col(stratum).alias("stratum"), measures.alias("m"))
     proposing = F.crc32(F.concat(F.lit("half "), F.col("doc_id").cast("string")).cast("binary")) % 2 == 0
     cuts = [F.percentile_approx(F.col("m")[i], [*LEVELS], 10_000) for i in range(len(MEASURES))]
-    proposed = rows.where(proposing).groupBy("stratum").agg(F.array(*cuts).alias("cuts"))
+    folder = work_dir(counted.sparkSession, "cutoffs")
+    # stored, so that the join below is planned by the true size of a table with one row per stratum
+    rows.where(proposing).groupBy("stratum").agg(F.array(*cuts).alias("cuts")).write.parquet(f"{folder}/proposed")
+    proposed = counted.sparkSession.read.parquet(f"{folder}/proposed")
     # the loosest level at which a document would go
     goes = "array_min(transform(sequence(0, size(m) - 1), i -> size(filter(cuts[i], c -> m[i] <= c))))"
     tested = rows.where(~proposing).join(proposed, "stratum").groupBy("stratum").agg(
@@ -114,11 +117,10 @@ def proven_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str, risk: fl
             .where("level >= 0")
             .select("stratum", F.expr("transform(cuts, c -> c[level])").alias("cutoffs"), "level", "n_tested", F.expr("rejected[level]").alias("n_rejected"))
         )
-        folder = f"{work_dir(counted.sparkSession, 'cutoffs')}/table"
-        chosen.write.parquet(folder)
+        chosen.write.parquet(f"{folder}/chosen")
     finally:
         tested.unpersist()
-    return counted.sparkSession.read.parquet(folder)
+    return counted.sparkSession.read.parquet(f"{folder}/chosen")
 
 
 def with_verdicts(counted: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:

@@ -23,6 +23,7 @@ from fitforge.llm.labelled import fold, labelled_sample
 from fitforge.llm.words import letter_runs, span_hashes
 
 CUT = 0.3
+CALIBRATION_FOLDS = 3
 FOLDS, HELD_OUT = 4, 2
 PER_CLASS = 3000  # largest number of training documents of each class
 
@@ -146,24 +147,34 @@ class Model:
         self.shifts = np.zeros(len(FUNCTION_WORDS) + 1)
 
     def fit(self, texts: pa.Array, labels: np.ndarray) -> Model:
-        """Train on four fifths of the rows and calibrate thresholds on the rest. One class alone leaves the start weights."""
+        """Train on all rows, and calibrate thresholds on the scores that models trained without a row give it.
+
+        Rows of one class alone give every text that class; without rows, none is toxic.
+        """
         if len(set(labels.tolist())) < 2:
+            self.weights[:], self.bias = 0, 5.0 if labels.any() else -5.0
             return self
-        docs, languages = [], []
+        docs = []
         for part in prepared(texts):
-            languages.append(part.languages)
             docs += [(part.words[a : b + PADS - 1], part.prefixes[a : b + PADS - 1]) for a, b in zip(part.starts, part.ends)]
-        languages = np.concatenate(languages)
+        folds = np.random.default_rng(self.seed).permutation(len(docs)) % CALIBRATION_FOLDS
+        raw, languages = np.zeros(len(docs)), np.zeros(len(docs), np.int64)
+        for fold_ in range(CALIBRATION_FOLDS):
+            own = np.flatnonzero(folds == fold_)
+            other = Model(self.seed)
+            other._train(docs, labels, np.flatnonzero(folds != fold_))
+            raw[own], languages[own] = other._raw(texts.take(pa.array(own)), other.response_table())
+        self._train(docs, labels, np.arange(len(docs)))
+        self._calibrate(raw, languages, labels)
+        return self
+
+    def _train(self, docs: list, labels: np.ndarray, rows: np.ndarray) -> None:
         rng = np.random.default_rng(self.seed)
-        order = rng.permutation(len(docs))
-        tuning, training = order[::5], np.delete(order, np.s_[::5])
-        self._start_from_log_odds([docs[i] for i in training], labels[training])
+        self._start_from_log_odds([docs[i] for i in rows], labels[rows])
         sums = [np.full_like(x, 1e-2) for x in (self.embeddings, *self.filters.values(), self.weights)]
         for epoch in range(EPOCHS):
-            for batch in np.array_split(rng.permutation(training), max(1, len(training) // 32)):
+            for batch in np.array_split(rng.permutation(rows), max(1, len(rows) // 32)):
                 self._step([docs[i] for i in batch], labels[batch], sums, 0.05 / (1 + epoch))
-        self._calibrate(texts.take(pa.array(np.sort(tuning))), labels[np.sort(tuning)])
-        return self
 
     def _start_from_log_odds(self, docs: list, labels: np.ndarray) -> None:
         seen = np.ones((2, BUCKETS + 1))
@@ -207,9 +218,8 @@ class Model:
             weights -= (rate * grad / np.sqrt(total)).astype(weights.dtype)
         self.bias -= rate * d_bias / len(docs)
 
-    def _calibrate(self, texts: pa.Array, labels: np.ndarray) -> None:
+    def _calibrate(self, raw: np.ndarray, languages: np.ndarray, labels: np.ndarray) -> None:
         """Shift each language's scores so that ``CUT`` separates its classes best; few rows take the common shift."""
-        raw, languages = self._raw(texts, self.response_table())
         common = _best_threshold(raw, labels)
         for i in range(len(self.shifts)):
             own = languages == i

@@ -1,5 +1,8 @@
 """Copied passages, boilerplate lines and benchmark passages on small made-up documents."""
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from fitforge.llm.leaks import benchmark_passages
@@ -37,15 +40,22 @@ def test_copied_passages(spark):
 
 
 def test_lines_are_judged_by_site(spark):
-    rows = [(i, "a", f"menu\nown line {i}\n") for i in range(20)] + [(100 + i, "b", f"text {i}\n" + "menu" * (i == 0)) for i in range(20)]
-    rows += [(200, "a", "menu"), (201, None, "menu"), (202, "a", None), (203, "a", "")]
-    pages = spark.createDataFrame(rows, "page_id long, site string, text string").withColumn("lines", F.lit("a column of the same name"))
-    out = {r.page_id: r for r in drop_boilerplate(pages, F.col("site"), F.split("text", "\n")).collect()}
-    assert len(out) == len(rows)
-    assert out[3].kept_lines == ["own line 3", ""] and out[3].n_removed == 1
-    assert out[100].kept_lines == ["text 0", "menu"]  # rare on this site
-    assert out[200].kept_lines == ["menu"] and out[201].n_removed == 0  # nothing else on the page; another site
-    assert (out[202].kept_lines, out[202].n_lines, out[203].kept_lines) == (None, 0, [""])
+    rng = random.Random(8)
+    rows = [(i, rng.choice(["big"] * 20 + ["small", "tiny", None]), "\n".join(rng.choice(["menu", "foot", "", "x", f"own {i}"]) for _ in range(rng.randrange(5)))) for i in range(150)]
+    rows += [(1000 + i, "rare", f"text {i}\n" + "menu\n" * (i < 2)) for i in range(40)]  # on a twentieth of the site's pages
+    rows += [(2000, "one", "menu\nmenu"), (2001, "big", None), (2002, "copies", "a\nb"), (2003, "copies", "a\nb")]
+    pages, on = Counter(site for _, site, _ in rows), Counter((site, line) for _, site, text in rows for line in set((text or "").split("\n")))
+    gone = lambda site, line: line != "" and on[site, line] > max(1, 0.1 * pages[site])
+    table = spark.createDataFrame(rows, "page_id long, site string, text string").withColumns({c: F.lit("mine") for c in ("lines", "kept_lines", "n_removed", "total")})
+    judged = {spare: drop_boilerplate(table, F.col("site"), F.split("text", "\n"), spare_copies=spare) for spare in (False, True)}
+    out, spared = ({r.page_id: r for r in rows.collect()} for rows in judged.values())
+    assert len(out) == len(rows) and judged[True].columns == ["page_id", "site", "text", "lines", "total", "kept_lines", "n_lines", "n_removed"]
+    for page, site, text in rows:
+        lines = None if text is None else text.split("\n")
+        kept = lines and [line for line in lines if not gone(site, line)]
+        assert (out[page].kept_lines, out[page].n_removed) == (kept, len(lines or []) - len(kept or []))
+        assert spared[page].kept_lines == (kept if any(kept or []) else lines)
+    assert out[2002].kept_lines == [] and drop_boilerplate(table.limit(0), F.col("site"), F.split("text", "\n")).count() == 0
 
 
 def test_visible_lines_of_a_page(spark):
@@ -88,3 +98,18 @@ def test_benchmark_passages_cut_at_the_edges(spark):
         4: (1, 0, 49, 0.978),
         5: (1, 0, 44, 0.87),
     }
+
+
+def test_recall_of_edited_benchmark_items(spark):
+    """Fingerprints may lie outside the searched radius for windows that are only just similar; few do."""
+    shingles = lambda words: Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    items = {i: made_up_words(i, 40 + 5 * i) for i in range(12)}
+    docs = {100 * i + edits: edited(items[i], 50 * i + edits, edits % 4) for i in items for edits in range(40)}
+    similar = set()
+    for doc, words in docs.items():
+        a, b = shingles(words), shingles(items[doc // 100])
+        if (a & b).total() >= 0.75 * (a | b).total():
+            similar.add((doc, doc // 100))
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], f"{name} long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    assert found <= similar and len(found) >= 0.98 * len(similar) > 300
