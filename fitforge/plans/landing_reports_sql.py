@@ -72,3 +72,26 @@ SELECT CAST(modified_at AS DATE) AS day, dataset_id, CAST(count(*) AS BIGINT) AS
   CAST(sum(size_bytes) AS BIGINT) AS bytes
 FROM m GROUP BY ALL
 """
+
+_RULE_FAILURES = """
+exercises AS (SELECT DISTINCT file_id, pos, id IS NULL AS missing_id, name IS NULL AS missing_name,
+    coalesce(level NOT IN ('beginner', 'intermediate', 'expert'), true) AS level_replaced,
+    coalesce(category NOT IN ('strength', 'cardio', 'plyometrics', 'powerlifting', 'olympic weightlifting', 'stretching', 'strongman'), true) AS category_replaced
+  FROM exercise_feed),
+members AS (SELECT DISTINCT file_id, line_no, coalesce(age NOT BETWEEN 15 AND 100, true) AS age_range,
+    coalesce(weight_kg NOT BETWEEN 30 AND 200, true) AS weight_range, coalesce(height_m NOT BETWEEN 1.2 AND 2.2, true) AS height_range,
+    coalesce(bmi NOT BETWEEN 10 AND 50, true) AS bmi_range, coalesce(max_bpm NOT BETWEEN 40 AND 220, true) AS max_bpm_range,
+    coalesce(avg_bpm NOT BETWEEN 40 AND 220, true) AS avg_bpm_range
+  FROM typed),
+failed AS (
+  SELECT 'exercises' AS source, file_id, rule, broken FROM (UNPIVOT exercises ON missing_id, missing_name, level_replaced, category_replaced INTO NAME rule VALUE broken)
+  UNION ALL
+  SELECT 'members', file_id, rule, broken FROM (UNPIVOT members ON age_range, weight_range, height_range, bmi_range, max_bpm_range, avg_bpm_range INTO NAME rule VALUE broken))
+"""
+
+DAILY_FAILURES_SQL = f"""
+WITH typed AS ({TYPED_MEMBERS_SQL}), {_RULE_FAILURES},
+files AS (SELECT DISTINCT file_id, CAST(modified_at AS DATE) AS day FROM landed_files)
+SELECT day, source, rule, count(*) AS records, count(*) FILTER (WHERE broken) AS failures
+FROM failed LEFT JOIN files USING (file_id) GROUP BY ALL
+"""
