@@ -33,6 +33,14 @@ class QualityCheckError(RuntimeError):
     """Raised when a post-run quality check fails."""
 
 
+def alerted(checks: DataFrame) -> DataFrame:
+    """The check table, worked out once, with a warning that names the checks that fail."""
+    rows = checks.collect()  # one row per check
+    table = checks.sparkSession.createDataFrame(rows, checks.schema)
+    enforce_checks(table, on_failure="warn")
+    return table
+
+
 def enforce_checks(checks: DataFrame, on_failure: str = "raise") -> list[str]:
     """Return the failing check names; raise or warn when there are any.
 

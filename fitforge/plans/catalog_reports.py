@@ -20,6 +20,8 @@ from fitforge.plans import exercise_rules as R
 from fitforge.plans.exercise_catalog import (
     exercise_catalog_history, exercise_text_clean,
 )
+from fitforge.session import work_dir
+from fitforge.sinks.files import write_snapshot
 from fitforge.sources.exercises import FEED_COLUMNS, RECORD_COLUMNS
 from fitforge.sources.landing import distinct_files
 from fitforge.sources.tables import Tables
@@ -131,18 +133,16 @@ def snapshot_metadata(feed: DataFrame, ctx: RunContext) -> DataFrame:
 
 def exercise_snapshot_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                             ctx: RunContext | None = None) -> DataFrame:
-    """One raw snapshot of all landed records with their domains.
+    """Write one raw snapshot of all landed records with their domains; return its metadata row.
 
-    With ``output_dir`` the records and the metadata document are written
-    under a time-stamped folder; the metadata row is returned either way.
+    The snapshot is a time-stamped folder in ``output_dir``, or in the session's work folder if none is given.
     """
     ctx = ctx or RunContext()
+    output_dir = output_dir or work_dir(spark, "exercise_snapshot")
     feed = select_as(Tables(spark, tables_dir).exercise_feed, FEED_COLUMNS)
     meta = snapshot_metadata(feed, ctx)
-    if output_dir:
-        from fitforge.sinks.files import write_snapshot
-        write_snapshot(feed, meta, output_dir, ctx)
-    return meta
+    paths = write_snapshot(feed, meta, output_dir, ctx)
+    return spark.read.schema(meta.schema).json(paths["metadata"])
 
 
 def snapshot_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:

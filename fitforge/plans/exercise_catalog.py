@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from fitforge.context import RunContext
 from fitforge.functions.text import is_blank
-from fitforge.operators.combine import checks_table, merge_single_rows
+from fitforge.operators.combine import alerted, checks_table, merge_single_rows
 from fitforge.operators.dedup import keep_first, keep_last
 from fitforge.operators.schema import select_as
 from fitforge.plans import exercise_rules as R
+from fitforge.session import work_dir
 from fitforge.sources.exercises import FEED_COLUMNS
 from fitforge.sources.landing import distinct_files, source_order
 from fitforge.sources.tables import Tables
@@ -187,9 +188,14 @@ def quarantine(stages: CatalogStages) -> DataFrame:
     return missing.select(*cols).unionByName(dup_id.select(*cols)).unionByName(dup_name.select(*cols))
 
 
-def exercise_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed record the catalog job does not keep, with its reasons."""
-    return quarantine(_stages(spark, tables_dir, unused=FREE_FIELDS))
+def exercise_quarantine(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Every landed record the catalog job does not keep, with its reasons.
+
+    The rows are added to the Parquet table ``table``, which is returned; if none is given, to a new one in the session's work folder.
+    """
+    table = table or f"{work_dir(spark, 'exercise_quarantine')}/rows"
+    quarantine(_stages(spark, tables_dir, unused=FREE_FIELDS)).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
 
 
 def run_stats(stages: CatalogStages, n_fields: int = len(R.TEXT_FIELDS)) -> DataFrame:
@@ -241,7 +247,7 @@ def quality_checks(catalog: DataFrame, stats: DataFrame) -> DataFrame:
 def catalog_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documented post-run checks on the full catalog."""
     st = _stages(spark, tables_dir, unused=FREE_FIELDS)
-    return quality_checks(st.catalog, run_stats(st))
+    return alerted(quality_checks(st.catalog, run_stats(st)))
 
 
 def exercise_most_complete(spark: SparkSession, tables_dir: str) -> DataFrame:

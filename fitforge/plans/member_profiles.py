@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitforge.context import RunContext
-from fitforge.operators.combine import checks_table, merge_single_rows
+from fitforge.operators.combine import alerted, checks_table, merge_single_rows
 from fitforge.operators.dedup import keep_first, keep_last
 from fitforge.operators.schema import select_as
 from fitforge.plans import member_rules as R
+from fitforge.session import work_dir
 from fitforge.sources.landing import distinct_files, source_order
 from fitforge.sources.members import MEMBER_COLUMNS, type_members
 from fitforge.sources.tables import Tables
@@ -119,9 +120,14 @@ def quarantine(stages: ProfileStages) -> DataFrame:
     return fails.unionByName(dups)
 
 
-def member_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed member row the profile job drops, with its reasons."""
-    return quarantine(_stages(spark, tables_dir))
+def member_quarantine(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Every landed member row the profile job drops, with its reasons.
+
+    The rows are added to the Parquet table ``table``, which is returned; if none is given, to a new one in the session's work folder.
+    """
+    table = table or f"{work_dir(spark, 'member_quarantine')}/rows"
+    quarantine(_stages(spark, tables_dir)).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
 
 
 def run_stats(stages: ProfileStages, n_fields: int = len(R.TEXT_FIELDS)) -> DataFrame:
@@ -176,7 +182,7 @@ def quality_checks(profiles: DataFrame, stats: DataFrame) -> DataFrame:
 def member_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks of the member profile output."""
     st = _stages(spark, tables_dir)
-    return quality_checks(st.profiles, run_stats(st))
+    return alerted(quality_checks(st.profiles, run_stats(st)))
 
 
 def member_most_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
