@@ -8,6 +8,8 @@ weighted shingle similarity of window and item decides.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ SHINGLE_WORDS = 5
 SIMILAR = 0.75
 BLOCKS = 8  # of 8 bits each
 RADIUS = 2 * BLOCKS - 1
+BROADCAST_ROWS = 4_000_000  # shingles of items that are looked up at a time, under 200 MB; further ones take another pass over the texts
 
 
 def benchmark_passages(
@@ -41,11 +44,15 @@ def benchmark_passages(
     anchors = texts.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", "words", F.posexplode(_shingles("words")).alias("at", "shingle"))
     # windows are cut where they are found, so no other part of a text is moved; one that would reach past an edge moves inside
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("words") - F.col("n_words")))
-    windows = (
-        anchors.join(spark.read.parquet(f"{folder}/places"), "shingle")
+    stored = spark.read.parquet(f"{folder}/places")
+    # anchors carry their document's words, so they must not be shuffled: the places are broadcast, in parts if there are very many
+    parts = max(1, -(-stored.count() // BROADCAST_ROWS))
+    found = [
+        anchors.join(F.broadcast(stored.where(F.pmod("shingle", F.lit(parts)) == part)), "shingle")
         .select("doc_id", start.alias("start_word"), "n_words", F.slice("words", start + 1, F.col("n_words")).alias("window"))
-        .distinct()
-    )
+        for part in range(parts)
+    ]
+    windows = reduce(DataFrame.unionByName, found).distinct()
     windows.write.parquet(f"{folder}/windows")
     cut = spark.read.parquet(f"{folder}/windows").withColumn("print", _fingerprint("window"))
     indexed = listed.withColumn("item_print", _fingerprint("words")).select(

@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from fitforge.llm import leaks
 from fitforge.llm.leaks import benchmark_passages
 from fitforge.llm.lines import drop_boilerplate, html_lines
 from fitforge.llm.passages import drop_copied_passages
@@ -100,8 +101,9 @@ def test_benchmark_passages_cut_at_the_edges(spark):
     }
 
 
-def test_recall_of_edited_benchmark_items(spark):
+def test_recall_of_edited_benchmark_items(spark, monkeypatch):
     """Fingerprints may lie outside the searched radius for windows that are only just similar; few do."""
+    monkeypatch.setattr(leaks, "BROADCAST_ROWS", 300)  # several passes
     shingles = lambda words: Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
     items = {i: made_up_words(i, 40 + 5 * i) for i in range(12)}
     docs = {100 * i + edits: edited(items[i], 50 * i + edits, edits % 4) for i in items for edits in range(40)}
