@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fitforge.context import RunContext
@@ -99,16 +99,14 @@ def validated(feed: DataFrame) -> DataFrame:
     return select_as(R.validate(select_as(feed, FEED_COLUMNS)), FEED_COLUMNS)
 
 
-def exercise_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def exercise_validate(spark: SparkSession, tables_dir: str, counts: Observation | None = None) -> DataFrame:
     """Required-field, list-guard and allowed-value rules on every landed record.
 
-    Observed metrics ``rows_in`` / ``rows_kept`` are attached to the result.
+    After the first run of the result, ``counts.get`` holds its ``rows_in`` and ``rows_kept``, without a second pass.
     """
     feed = select_as(Tables(spark, tables_dir).exercise_feed, FEED_COLUMNS)
-    from pyspark.sql import Observation
-    obs = Observation("exercise_validate")
     flagged = feed.withColumn("_ok", R.is_valid(feed)).observe(
-        obs, F.count(F.lit(1)).alias("rows_in"), F.count_if("_ok").alias("rows_kept"))
+        counts or Observation(), F.count(F.lit(1)).alias("rows_in"), F.count_if("_ok").alias("rows_kept"))
     return select_as(R.apply_defaults(flagged.where("_ok")), FEED_COLUMNS)
 
 

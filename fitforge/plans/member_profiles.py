@@ -11,9 +11,10 @@ is reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fitforge.context import RunContext
@@ -58,17 +59,22 @@ def enriched_rows(rows: DataFrame) -> DataFrame:
 @dataclass
 class ProfileStages:
     records: DataFrame   # typed rows with _order (repeats included)
-    profiles: DataFrame  # PROFILE_COLUMNS
+    profiles: DataFrame  # PROFILE_COLUMNS, or those that the chosen member columns give
 
 
-def build_profiles(rows: DataFrame, listing: DataFrame, ctx: RunContext | None = None) -> ProfileStages:
-    """Type, validate, recode and deduplicate member rows into profiles."""
+def build_profiles(rows: DataFrame, listing: DataFrame, ctx: RunContext | None = None,
+                   columns: Sequence[str] = MEMBER_COLUMNS) -> ProfileStages:
+    """Type, validate, recode and deduplicate member rows into profiles.
+
+    Only the member columns in ``columns`` go through the dedup, and a profile has the categories and scores
+    that they give. The dedup keeps a row as one struct, which Spark can't prune by itself.
+    """
     ctx = ctx or RunContext()
     records = with_source_order(typed_rows(rows), listing)
-    kept = keep_first(R.recode_texts(R.validate(records)), list(R.PERSON), F.col(ORDER))
-    prof = R.enrich(kept.drop(ORDER)).withColumns({
+    kept = keep_first(R.recode_texts(R.validate(records)), list(R.PERSON), F.col(ORDER), columns=[*IDENT, *columns])
+    prof = R.enrich(kept).withColumns({
         "data_source": F.lit(R.DATA_SOURCE), "processed_at": F.lit(ctx.processed_at)})
-    return ProfileStages(records, select_as(prof, PROFILE_COLUMNS))
+    return ProfileStages(records, select_as(prof, [c for c in PROFILE_COLUMNS if c in prof.columns]))
 
 
 # ---------------------------------------------------------------- stages
@@ -79,13 +85,14 @@ def member_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_rows(Tables(spark, tables_dir).member_rows)
 
 
-def member_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows passing every range rule; observed rows_in / rows_kept."""
-    from pyspark.sql import Observation
+def member_validate(spark: SparkSession, tables_dir: str, counts: Observation | None = None) -> DataFrame:
+    """Typed rows passing every range rule.
+
+    After the first run of the result, ``counts.get`` holds its ``rows_in`` and ``rows_kept``, without a second pass.
+    """
     typed = member_typed_read(spark, tables_dir)
-    obs = Observation("member_validate")
     flagged = typed.withColumn("_ok", R.passes_all(typed)).observe(
-        obs, F.count(F.lit(1)).alias("rows_in"), F.count_if("_ok").alias("rows_kept"))
+        counts or Observation(), F.count(F.lit(1)).alias("rows_in"), F.count_if("_ok").alias("rows_kept"))
     return flagged.where("_ok").drop("_ok")
 
 
@@ -99,15 +106,19 @@ def member_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select_as(enriched_rows(Tables(spark, tables_dir).member_rows), ENRICHED_COLUMNS)
 
 
-def _stages(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> ProfileStages:
+def _stages(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+            columns: Sequence[str] = MEMBER_COLUMNS) -> ProfileStages:
     t = Tables(spark, tables_dir)
-    return build_profiles(t.member_rows, t.landed_files, ctx)
+    return build_profiles(t.member_rows, t.landed_files, ctx, columns)
+
 
+def member_profiles_history(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                            columns: Sequence[str] = MEMBER_COLUMNS) -> DataFrame:
+    """One profile per person over every landed member row.
 
-def member_profiles_history(spark: SparkSession, tables_dir: str,
-                            ctx: RunContext | None = None) -> DataFrame:
-    """One profile per person over every landed member row."""
-    return _stages(spark, tables_dir, ctx).profiles
+    A caller that needs only some member columns, or scores made from them, names them in ``columns``.
+    """
+    return _stages(spark, tables_dir, ctx, columns).profiles
 
 
 def quarantine(stages: ProfileStages) -> DataFrame:
@@ -126,7 +137,7 @@ def member_quarantine(spark: SparkSession, tables_dir: str, table: str | None =
     The rows are added to the Parquet table ``table``, which is returned; if none is given, to a new one in the session's work folder.
     """
     table = table or f"{work_dir(spark, 'member_quarantine')}/rows"
-    quarantine(_stages(spark, tables_dir)).write.mode("append").parquet(table)
+    quarantine(_stages(spark, tables_dir, columns=())).write.mode("append").parquet(table)
     return spark.read.parquet(table)
 
 
@@ -160,6 +171,7 @@ def member_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CHECKS = [(n, n) for n in ("range_rules", "gender_recoded", "experience_known",
                            "duplicate_profile", "lineage_present", "stats_consistent")]
+CHECKED_COLUMNS = ("gender", "experience_level", *[rule[0] for rule in R.RANGE_RULES])
 
 
 def quality_checks(profiles: DataFrame, stats: DataFrame) -> DataFrame:
@@ -181,7 +193,7 @@ def quality_checks(profiles: DataFrame, stats: DataFrame) -> DataFrame:
 
 def member_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks of the member profile output."""
-    st = _stages(spark, tables_dir)
+    st = _stages(spark, tables_dir, columns=CHECKED_COLUMNS)
     return alerted(quality_checks(st.profiles, run_stats(st)))
 
 

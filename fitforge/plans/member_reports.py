@@ -23,9 +23,19 @@ from fitforge.sources.members import MEASURES, MEMBER_COLUMNS
 from fitforge.sources.tables import Tables
 
 
+# Member columns that these scores are made from.
+FITNESS_INPUTS = ("max_bpm", "calories_burned", "workout_frequency_days_week")
+BURN_RATE_INPUTS = ("calories_burned", "session_duration_hours")
+
+
+def _profiles(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Profiles with the given member columns and the scores they give."""
+    return member_profiles_history(spark, tables_dir, columns=sorted(set(columns)))
+
+
 def member_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles per (age group, gender, BMI category, workout type) with means."""
-    p = member_profiles_history(spark, tables_dir)
+    p = _profiles(spark, tables_dir, "age", "gender", "bmi", "workout_type", *FITNESS_INPUTS, *BURN_RATE_INPUTS)
     return p.groupBy("age_group", "gender", "bmi_category", "workout_type").agg(
         F.count(F.lit(1)).alias("members"),
         F.avg("fitness_score").alias("avg_fitness_score"),
@@ -35,7 +45,7 @@ def member_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def workout_type_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Workout types ranked by profiles, with share and mean burn rate (top k, ties kept)."""
-    p = member_profiles_history(spark, tables_dir)
+    p = _profiles(spark, tables_dir, "workout_type", *BURN_RATE_INPUTS)
     g = p.groupBy("workout_type").agg(F.count(F.lit(1)).alias("sessions"),
                                       F.avg("calorie_burn_rate").alias("avg_calorie_burn_rate"))
     # One row per workout type: the ranking window runs over that small table.
@@ -48,7 +58,7 @@ def workout_type_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 def member_intensity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intensity per (workout type, experience level)."""
-    p = member_profiles_history(spark, tables_dir)
+    p = _profiles(spark, tables_dir, "workout_type", "experience_level", "max_bpm", "avg_bpm", "resting_bpm", *BURN_RATE_INPUTS)
     return p.groupBy("workout_type", "experience_level").agg(
         F.count(F.lit(1)).alias("members"),
         F.avg("heart_rate_reserve").alias("avg_heart_rate_reserve"),
@@ -67,7 +77,7 @@ def member_measure_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     ``percentile_approx`` keeps a mergeable sketch per group; with the given
     accuracy the rank error is at most 1/accuracy of the group size.
     """
-    p = member_profiles_history(spark, tables_dir)
+    p = _profiles(spark, tables_dir, "workout_type", "bmi", *FITNESS_INPUTS, *BURN_RATE_INPUTS)
     stacked = p.select("workout_type", F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
         for m in QUANTILE_MEASURES])).alias("s")).select("workout_type", "s.measure", "s.value")
@@ -127,7 +137,7 @@ def member_bmi_consistency(spark: SparkSession, tables_dir: str, t: float = 0.5)
 
 def member_fitness_leaderboard(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top-k profiles by fitness score within each workout type, ties kept."""
-    p = member_profiles_history(spark, tables_dir).where(F.col("fitness_score").isNotNull())
+    p = _profiles(spark, tables_dir, "workout_type", "age", "gender", *FITNESS_INPUTS).where(F.col("fitness_score").isNotNull())
     w = Window.partitionBy("workout_type").orderBy(F.col("fitness_score").desc())
     ranked = p.select("workout_type", "file_id", "line_no", "fitness_score", "age", "gender") \
         .withColumn("rank", F.rank().over(w))
@@ -190,7 +200,7 @@ INTENSITY_BANDS = ((0.6, 0.7, 0.8), ("light", "moderate", "vigorous", "peak"))
 
 def member_intensity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles per workout type and intensity band (avg_bpm / max_bpm), with the band's share."""
-    p = member_profiles_history(spark, tables_dir).where(F.col("max_bpm") > 0)
+    p = _profiles(spark, tables_dir, "workout_type", "avg_bpm", "max_bpm", *BURN_RATE_INPUTS).where(F.col("max_bpm") > 0)
     ratio = F.col("avg_bpm") / F.col("max_bpm")
     g = p.groupBy("workout_type", bucketize(ratio, *INTENSITY_BANDS).alias("intensity_band")).agg(
         F.count(F.lit(1)).alias("sessions"), F.avg("calorie_burn_rate").alias("avg_calorie_burn_rate"))
