@@ -10,11 +10,16 @@ log already names.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitforge.operators.dedup import keep_last
+
 VERSION_PREFIX = "v="
+PART = "key_part"
 
 
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -63,6 +68,42 @@ class VersionedTable:
         return v
 
 
+class KeyedTable(VersionedTable):
+    """A versioned table with one row per key, cut into parts by a hash of the key.
+
+    A merge rewrites only the parts that its rows fall into, so its cost follows the new rows and not the table's size.
+    ``parts`` counts for a new table; a stored one keeps its own number. Choose it so that a part fits a few tasks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], parts: int = 64):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        log = self._log()
+        self.parts = parts if log is None else log.agg(F.max("parts")).first()[0]
+
+    def current(self, parts: Sequence[int] | None = None) -> DataFrame | None:
+        """All rows, or those of some parts: each part as its newest version has it."""
+        log = self._log()
+        if log is None:
+            return None
+        newest = log.where(F.col(PART).isNotNull()).groupBy(PART).agg(F.max("version")).collect()  # one row per part
+        folders = [f"{self.path}/data/{VERSION_PREFIX}{v}/{PART}={part}" for part, v in newest if parts is None or part in parts]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def merge(self, rows: DataFrame, order: Column, applied: DataFrame) -> int:
+        """Of stored and new rows of one key keep the last in ``order``; log the version with ``applied`` (file_id)."""
+        part = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in self.keys]), F.lit(self.parts)).cast("int")
+        touched = [r[0] for r in rows.select(part).distinct().collect()]  # one row per part
+        stored = self.current(touched)
+        merged = keep_last(rows if stored is None else stored.unionByName(rows), self.keys, order)
+        v = self.version() + 1
+        merged.withColumn(PART, part).repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(f"{self.path}/data/{VERSION_PREFIX}{v}")
+        entries = self.spark.createDataFrame([(p,) for p in touched], f"{PART} int")
+        entries = entries.unionByName(applied.select(F.col("file_id").cast("bigint")).distinct(), allowMissingColumns=True)
+        entries.select("file_id", F.lit(v).cast("bigint").alias("version"), PART, F.lit(self.parts).alias("parts")).write.mode("append").parquet(f"{self.path}/_commits")
+        return v
+
+
 def not_applied(batches: DataFrame, table: VersionedTable) -> DataFrame:
     """Rows of ``batches`` whose file_id no committed version has applied."""
     done = table.applied_files()
