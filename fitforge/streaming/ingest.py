@@ -5,7 +5,8 @@ applies the keep-first rules in source order and appends them.  Earlier
 output is read back from the stored tables (only partitions of earlier
 batches), so the state survives restarts and lost executors with the
 tables themselves.  Files are processed once: the stream's checkpoint
-records which files were read.
+records which files were read. A micro-batch may take many files, as long as
+they land in source order: the cost of a batch does not depend on their number.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def _without(df: DataFrame, prior: DataFrame | None, keys: list[str], null_equal
 
 def exercise_ingest_stream(spark: SparkSession, feed_dir: str, feed_schema, listing: DataFrame,
                            snapshots: DataFrame, table: str, checkpoint: str,
-                           ctx: RunContext | None = None, files_per_batch: int = 1):
+                           ctx: RunContext | None = None, files_per_batch: int = 1000):
     """Start ingesting exercise feed files into ``table`` (catalog rows) keyed by id.
 
     ``table/seen_ids`` holds every id that passed the id step (even when the
