@@ -66,7 +66,7 @@ def exercise_ingest_stream(spark: SparkSession, feed_dir: str, feed_schema, list
 
 
 def member_ingest_stream(spark: SparkSession, rows_dir: str, rows_schema, listing: DataFrame, table: str,
-                         checkpoint: str, ctx: RunContext | None = None, files_per_batch: int = 1):
+                         checkpoint: str, ctx: RunContext | None = None, files_per_batch: int = 1000):
     """Start ingesting member rows into ``table`` (profiles), appending unseen persons only."""
     ctx = ctx or RunContext()
     stream = (spark.readStream.schema(rows_schema).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
