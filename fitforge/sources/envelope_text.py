@@ -36,16 +36,21 @@ def envelope_record_texts(spark: SparkSession, path: str) -> DataFrame:
     pieces = lines.select("_metadata.file_path", F.col("_metadata.file_block_start").alias("block"), "value").mapInArrow(
         _records, "file_path string, block long, part long, record string"
     )
+    folder = f"{work_dir(spark, 'envelopes')}/pieces"
+    pieces.write.parquet(folder, compression="zstd")
+    pieces = spark.read.parquet(folder)
     # records are numbered within their split; the number in the splits before comes from a table with one row per split
     earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = pieces.groupBy("file_path", "block").agg((F.max("part") + 1).alias("n"))
-    splits = splits.select("file_path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    placed = pieces.join(splits, ["file_path", "block"]).withColumn("place", F.col("before") + F.col("part"))
-    # a record may go on in the next splits, where its text comes before the first record; there are few such rows
+    splits = pieces.groupBy("file_path", "block").agg(F.max("part").alias("last"))
+    splits = splits.select("file_path", "block", "last", F.coalesce(F.sum(F.col("last") + 1).over(earlier), F.lit(0)).alias("before"))
+    placed = pieces.join(F.broadcast(splits), ["file_path", "block"]).withColumn("place", F.col("before") + F.col("part"))
+    # only a split's last record may go on in the next splits, where its text comes before the first record; there are few such rows
     goes_on = (F.col("part") < 0) & (F.col("block") > 0)
     rest = placed.where(goes_on).groupBy("file_path", "place").agg(F.array_join(F.sort_array(F.collect_list(F.struct("block", "record")))["record"], "").alias("rest"))
-    whole = placed.where(~goes_on).join(rest, ["file_path", "place"], "left")
-    return whole.select("file_path", "place", F.concat("record", F.coalesce("rest", F.lit(""))).alias("record"))
+    begun = placed.where(~goes_on)
+    last = begun.where("part = last").join(rest, ["file_path", "place"], "left")
+    last = last.select("file_path", "place", F.concat("record", F.coalesce("rest", F.lit(""))).alias("record"))
+    return begun.where("part < last").select("file_path", "place", "record").unionByName(last)
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,14 +92,14 @@ def recover_envelopes(spark: SparkSession, path: str, quarantine: str, schema: T
     own = F.regexp_replace("record", r"\}\s*(,|\]\s*\}?)?\s*$", "}")
     ends = F.col("record").rlike(r"\}\s*\]\s*\}\s*$") | ((F.col("place") < 0) & F.col("record").rlike(r'"exercises"\s*:\s*\[\s*\]\s*\}\s*$'))
     sound = (F.col("place") < 0) | F.try_parse_json(own).isNotNull()
-    texts.select("file_path", "place", "record", own.alias("own"), ends.alias("ends"), sound.alias("sound")).write.parquet(folder)
+    texts.select("file_path", "place", "record", ends.alias("ends"), sound.alias("sound")).write.parquet(folder, compression="zstd")
     read = spark.read.parquet(folder)
     files = read.groupBy("file_path").agg(
         F.max("place").alias("last"), (F.max_by("ends", "place") & F.bool_and("sound")).alias("complete")
     )
-    joined = read.join(files, "file_path")
+    joined = read.join(F.broadcast(files), "file_path")  # one row per file, so that no text is shuffled
     # a file without any record is broken off before the first, unless its list is closed
     broken = joined.where("NOT sound OR (last < 0 AND NOT complete)")
     broken.select("file_path", "place", F.col("record").alias("text")).write.mode("append").parquet(quarantine)
-    found = joined.where("place >= 0 AND sound").select("file_path", "place", F.from_json("own", schema).alias("r"), "complete")
+    found = joined.where("place >= 0 AND sound").select("file_path", "place", F.from_json(own, schema).alias("r"), "complete")
     return found.select("file_path", "place", "r.*", "complete")

@@ -50,3 +50,18 @@ def test_records_of_whole_and_broken_files(spark, tmp_path, split_bytes):
     assert rest.keys() == {"broken", "damaged", "header"}
     assert (rest["broken"].place, rest["damaged"].place, rest["header"].place) == (120, 4, -1)
     assert whole[:cut].endswith(rest["broken"].text) and rest["broken"].text.startswith('{"id":"id 120"') and rest["header"].text == whole[:30]
+
+
+def test_record_texts_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text(json.dumps({"metadata": None, "exercises": [made_up(i) for i in range(9)]}))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        rows = recover_envelopes(spark, str(tmp_path / "in"), str(tmp_path / "quarantine"))
+        rows.explain()
+        assert rows.count() == 9
+    finally:
+        spark.conf.set(setting, before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
