@@ -10,6 +10,8 @@ segment's members, so no member x exercise pair table is ever formed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from fitforge.functions.numbers import bucketize
 from fitforge.plans.exercise_catalog import exercise_catalog_history
 from fitforge.plans.member_profiles import member_profiles_history
+from fitforge.session import work_dir
 
 BODY_FEATURES = ("age", "weight_kg", "height_m", "max_bpm", "avg_bpm", "resting_bpm",
                  "session_duration_hours", "calories_burned", "body_fat_pct", "water_intake_liters",
@@ -28,6 +31,16 @@ BODY_FEATURES = ("age", "weight_kg", "height_m", "max_bpm", "avg_bpm", "resting_
 LEVELS = ("beginner", "intermediate", "expert")
 
 
+def stored_profiles(spark: SparkSession, tables_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the member profiles, built once and stored in the session's work folder.
+
+    Fitting reads its input once per stage; without this every stage would build all profiles again.
+    """
+    folder = f"{work_dir(spark, 'model_profiles')}/profiles"
+    member_profiles_history(spark, tables_dir).select("file_id", "line_no", *columns).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def _imputed(cols):
     return [f"{c}_f" for c in cols]
 
@@ -71,7 +84,7 @@ def predict_levels(model, profiles: DataFrame) -> DataFrame:
 
 def experience_level_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label profiles whose experience level is missing or unrecognised with a predicted level."""
-    prof = member_profiles_history(spark, tables_dir)
+    prof = stored_profiles(spark, tables_dir, [*BODY_FEATURES, "gender", "workout_type", "experience_level"])
     model = fit_experience_model(prof)
     unknown = prof.where(~F.coalesce(F.col("experience_level").isin(list(LEVELS)), F.lit(False)))
     out = predict_levels(model, unknown)

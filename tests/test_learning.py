@@ -59,3 +59,10 @@ def test_recommendations_match_brute_force(spark, small):
                 & (got.fitness_band == s.fitness_band)]
         for _, member in g.groupby(["file_id", "line_no"]):
             assert list(member.sort_values("rank").exercise_id) == want
+
+
+def test_models_read_profiles_stored_once(spark, small):
+    folder, _ = small
+    for query in (L.experience_level_classifier,):
+        files = query(spark, folder).inputFiles()
+        assert files and not any("member_rows" in f for f in files), query.__name__
