@@ -114,7 +114,7 @@ def fit_clusters(profiles: DataFrame, k: int = 4):
 
 def member_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Each profile's fitness segment (k-means over standardized measures)."""
-    _, out = fit_clusters(member_profiles_history(spark, tables_dir), k)
+    _, out = fit_clusters(stored_profiles(spark, tables_dir, ["workout_type", *CLUSTER_FEATURES]), k)
     return out.select("file_id", "line_no", "workout_type", *CLUSTER_FEATURES,
                       F.col("segment").cast("int").alias("segment"),
                       vector_to_array("features").alias("scaled_features"))
@@ -148,7 +148,7 @@ def exercise_recommendation(spark: SparkSession, tables_dir: str, k: int = 5) ->
 
     A missing or unknown workout type or level counts as the default one, so every member gets exercises.
     """
-    prof = member_profiles_history(spark, tables_dir)
+    prof = stored_profiles(spark, tables_dir, ["workout_type", "experience_level", "fitness_score"])
     cat = exercise_catalog_history(spark, tables_dir)
     cuts = prof.agg(F.percentile_approx("fitness_score", [1 / 3, 2 / 3], 10000).alias("q")).first()["q"]
     cuts = cuts if cuts else [0.0, 0.0]

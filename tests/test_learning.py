@@ -63,6 +63,6 @@ def test_recommendations_match_brute_force(spark, small):
 
 def test_models_read_profiles_stored_once(spark, small):
     folder, _ = small
-    for query in (L.experience_level_classifier,):
+    for query in (L.experience_level_classifier, L.member_profile_clusters):
         files = query(spark, folder).inputFiles()
         assert files and not any("member_rows" in f for f in files), query.__name__
