@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many rows of a link table are one task's work.
+ROWS_A_TASK = 100_000
+
+
+def packed(rows: DataFrame, count: int) -> DataFrame:
+    """``rows``, about ``count`` of them, in no more partitions than they need.
+
+    Every task of a shuffle writes files, however few rows it has. Over many joins of small tables
+    those files and tasks would cost more than the rows.
+    """
+    return rows.coalesce(1 + count // ROWS_A_TASK)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); the component is its smallest node.
@@ -13,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest neighbour, then its smaller ones. The links turn into stars around the smallest node
     in a number of rounds that grows with the logarithm of the longest chain. A node's smallest
     neighbour is found by an aggregation that Spark combines in each task, so a node with very many
-    links needs no special treatment. Each round is checkpointed, which also cuts the lineage.
+    links needs no special treatment. Each round is checkpointed, which also cuts the lineage, and has
+    tasks in proportion to the links.
 
     Links with a null end or between a node and itself are ignored; repeated links count once. An
     empty table gives an empty result.
@@ -21,14 +34,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _undirected(links.select(F.col("a").alias("u"), F.col("b").alias("v"))).checkpoint()
     before = _fingerprint(edges)
     while before[0]:
-        edges = _undirected(_small_star(_large_star(edges))).checkpoint()
+        nearer = packed(_large_star(packed(edges, before[0])), before[0])
+        edges = packed(_undirected(_small_star(nearer)), before[0]).checkpoint()
         after = _fingerprint(edges)
         if after == before:
             break
         before = after
     members = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return members.unionByName(roots)
+    return packed(members.unionByName(roots), before[0])
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitforge.llm.components import connected_components
+from fitforge.llm.components import connected_components, packed
 from fitforge.llm.words import hashed_words, window_hashes
 from fitforge.session import ensure_checkpoint_dir
 
@@ -66,6 +66,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .checkpoint()
     )
     links = _verified(_hub_pairs(lists.withColumn("component", F.col("id"))), nodes, texts).checkpoint()
+    links = packed(links, links.count())
     still_open = _mixed(_placed(lists, _nearest_hubs(links))).checkpoint()
     open_texts = texts.join(still_open.select("id").distinct(), "id")
     few = _rare_shingles(open_texts).checkpoint()
@@ -208,8 +209,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
         .where(f"{_estimate('sketch_a', 'sketch_b')} >= {SHARED_AT_LEAST}")
         .select("a", "b")
     )
-    with_texts = likely.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
+    with_texts = likely.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
+        texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"
     )
     return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_similar_batches, "a long, b long").distinct()
 

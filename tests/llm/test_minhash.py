@@ -2,6 +2,7 @@
 
 import random
 
+from fitforge.llm.components import connected_components
 from fitforge.llm.minhash import near_duplicates
 from tests.llm.brute import components, edited, made_up_words
 
@@ -64,3 +65,19 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_few_links_take_few_tasks(spark):
+    """However many partitions a shuffle has, a short chain of links is not spread over all of them."""
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(50)], "a long, b long"))
+        members = found.select("node", "component").rdd.glom().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {tuple(r) for part in members for r in part} == {(i, 0) for i in range(51)}
+    assert len(members) < 40
