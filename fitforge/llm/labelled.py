@@ -15,7 +15,12 @@ def fold(id_col: str, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> pa.Table:
-    """(text, label) of at most ``per_class`` documents of each class, in a fixed pseudo-random order.
+    """(text, label) of the ``labelled_rows``, in a fixed pseudo-random order."""
+    return labelled_rows(docs, labels, per_class).orderBy("place", "doc_id").select("text", "label").toArrow()
+
+
+def labelled_rows(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """(place, doc_id, text, label) of at most ``per_class`` documents of each class; ``place`` and ``doc_id`` give a fixed pseudo-random order.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and a 0/1 label. Only ids and sizes are compared at first, so
     the texts are read once, for the chosen ids. The sample ends where its texts would take more than ``SAMPLE_BYTES``, which
@@ -32,4 +37,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> pa.Ta
         if total > SAMPLE_BYTES:
             break
         few.append(row)
-    return docs.join(table(few), "doc_id").where("text is not null").dropDuplicates(["doc_id"]).orderBy(*order).select("text", "label").toArrow()
+    return docs.join(table(few), "doc_id").where("text is not null").dropDuplicates(["doc_id"]).select(order[0].alias("place"), "doc_id", "text", "label")

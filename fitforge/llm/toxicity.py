@@ -11,6 +11,7 @@ function words, and scores are shifted so that ``CUT`` is the best threshold in
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitforge.llm.labelled import fold, labelled_sample
+from fitforge.llm.labelled import fold, labelled_rows
 from fitforge.llm.words import letter_runs, span_hashes
 
 CUT = 0.3
@@ -74,9 +75,40 @@ def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> DataFra
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Model:
-    """Fit on at most ``per_class`` documents of each class; ``labels`` has doc_id and a 0/1 ``label``."""
-    sample = labelled_sample(docs, labels, per_class)
-    return Model().fit(sample.column("text").combine_chunks(), sample.column("label").to_numpy())
+    """Fit on at most ``per_class`` documents of each class; ``labels`` has doc_id and a 0/1 ``label``.
+
+    The model and those that calibrate it are trained side by side, each by a task of its own. Only weights and scores come
+    back, so neither texts nor training take memory in Spark's driver. Rows of one class alone give every text that class;
+    without rows, none is toxic.
+    """
+    runs = F.explode(F.array([F.lit(i) for i in range(CALIBRATION_FOLDS + 1)])).alias("run")
+    # ranges are cut by a sample; with twice as many as there are runs, no two runs share one
+    rows = labelled_rows(docs, labels, per_class).select("*", runs).repartitionByRange(2 * (CALIBRATION_FOLDS + 1), "run")
+    trained = rows.groupBy("run").applyInArrow(_trained, _TRAINED_SCHEMA).orderBy("run").collect()
+    model = pickle.loads(trained[-1]["model"]) if trained else Model()
+    scored = sorted(row for run in trained for row in zip(run["rows"], run["raw"], run["languages"], run["labels"]))
+    _, raw, languages, known = np.array(scored, float).reshape(-1, 4).T
+    return model.settled(raw, languages.astype(np.int64), known.astype(np.int64))
+
+
+_TRAINED_SCHEMA = "run int, rows array<long>, raw array<double>, languages array<long>, labels array<long>, model binary"
+
+
+def _trained(sample: pa.Table) -> pa.Table:
+    """Trains without the rows of calibration fold ``run`` and scores those, or trains on all rows in the last run."""
+    sample = sample.sort_by([("place", "ascending"), ("doc_id", "ascending")])
+    run, texts, labels = sample["run"][0].as_py(), sample["text"].combine_chunks(), sample["label"].to_numpy()
+    model = Model()
+    folds = np.random.default_rng(model.seed).permutation(len(labels)) % CALIBRATION_FOLDS
+    own = np.flatnonzero(folds == run)
+    raw, languages = np.zeros(len(own)), np.zeros(len(own), np.int64)
+    if len(set(labels.tolist())) > 1:
+        model.train(texts, labels, np.flatnonzero(folds != run))
+        raw, languages = model._raw(texts.take(pa.array(own)), model.response_table())
+    weights = pickle.dumps(model) if run == CALIBRATION_FOLDS else None
+    values = [run], [own], [raw], [languages], [labels[own]], [weights]
+    kinds = pa.int32(), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
+    return pa.table([pa.array(v, k) for v, k in zip(values, kinds)], names=["run", "rows", "raw", "languages", "labels", "model"])
 
 
 def fit_on_tables(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Model:
@@ -146,29 +178,19 @@ class Model:
         self.bias = -1.0
         self.shifts = np.zeros(len(FUNCTION_WORDS) + 1)
 
-    def fit(self, texts: pa.Array, labels: np.ndarray) -> Model:
-        """Train on all rows, and calibrate thresholds on the scores that models trained without a row give it.
-
-        Rows of one class alone give every text that class; without rows, none is toxic.
-        """
+    def settled(self, raw: np.ndarray, languages: np.ndarray, labels: np.ndarray) -> Model:
+        """Calibrate thresholds on the scores that models trained without a row give it; a single class needs no weights."""
         if len(set(labels.tolist())) < 2:
             self.weights[:], self.bias = 0, 5.0 if labels.any() else -5.0
-            return self
-        docs = []
-        for part in prepared(texts):
-            docs += [(part.words[a : b + PADS - 1], part.prefixes[a : b + PADS - 1]) for a, b in zip(part.starts, part.ends)]
-        folds = np.random.default_rng(self.seed).permutation(len(docs)) % CALIBRATION_FOLDS
-        raw, languages = np.zeros(len(docs)), np.zeros(len(docs), np.int64)
-        for fold_ in range(CALIBRATION_FOLDS):
-            own = np.flatnonzero(folds == fold_)
-            other = Model(self.seed)
-            other._train(docs, labels, np.flatnonzero(folds != fold_))
-            raw[own], languages[own] = other._raw(texts.take(pa.array(own)), other.response_table())
-        self._train(docs, labels, np.arange(len(docs)))
-        self._calibrate(raw, languages, labels)
+        else:
+            self._calibrate(raw, languages, labels)
         return self
 
-    def _train(self, docs: list, labels: np.ndarray, rows: np.ndarray) -> None:
+    def train(self, texts: pa.Array, labels: np.ndarray, rows: np.ndarray) -> None:
+        """Train on the texts numbered in ``rows``."""
+        docs = []
+        for part in prepared(texts):
+            docs += [(part.words[a : b + PADS - 1].astype(np.int32), part.prefixes[a : b + PADS - 1].astype(np.int32)) for a, b in zip(part.starts, part.ends)]
         rng = np.random.default_rng(self.seed)
         self._start_from_log_odds([docs[i] for i in rows], labels[rows])
         sums = [np.full_like(x, 1e-2) for x in (self.embeddings, *self.filters.values(), self.weights)]

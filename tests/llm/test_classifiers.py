@@ -33,3 +33,12 @@ def test_odd_texts_and_single_class_training(spark):
         assert scores(docs.limit(0), model).count() == 0
     clean = toxicity.fit_toxicity(docs, labels.where("label = 0 or doc_id = 4").selectExpr("doc_id", "0 AS label"))
     assert toxicity.drop_toxic(docs, clean).columns == docs.columns and toxicity.drop_toxic(docs, clean).count() == 6
+
+
+def test_toxicity_is_trained_outside_the_driver(spark, monkeypatch):
+    rows = [(i, ("foul" if i % 2 else "kind") + f" words number {i}") for i in range(60)]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) AS label")
+    monkeypatch.setattr(toxicity, "prepared", None)  # in this process only; the tasks' workers have their own
+    model = toxicity.fit_toxicity(docs, labels)
+    assert all((r.score >= toxicity.CUT) == (r.doc_id % 2 == 1) for r in toxicity.toxicity_scores(docs, model).collect())
